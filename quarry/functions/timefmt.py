@@ -61,7 +61,7 @@ def written_day(c: Column | str) -> Column:
 def day_first_date(c: Column | str) -> Column:
     """Parse ``dd-MM-yyyy`` to a date; anything else, empty text included, gives null."""
     x = _col(c)
-    return F.when(x.rlike(DAY_FIRST_DATE_FORM), F.try_to_date(x, F.lit("dd-MM-yyyy")))
+    return F.when(x.rlike(DAY_FIRST_DATE_FORM), F.try_to_date(x, "dd-MM-yyyy"))
 
 
 def format_day_first(c: Column | str) -> Column:

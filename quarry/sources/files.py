@@ -23,11 +23,17 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header; every column is text, white space and quotes kept as written."""
-    return (spark.read.option("header", True).option("sep", sep)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+# Token written for null, so that an empty string and a missing value stay apart.
+NULL_TOKEN = "\\N"
+
+
+def read_csv_strings(spark: SparkSession, path: str, sep: str = ",",
+                     null_value: str = NULL_TOKEN, schema: str | None = None) -> DataFrame:
+    """CSV with a header; every column is text (or as ``schema``), white space kept."""
+    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+              .option("nullValue", null_value)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    return reader.schema(schema).csv(path) if schema else reader.csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -44,9 +50,10 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
             .csv(path))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = NULL_TOKEN) -> None:
     """Overwrite ``path`` with delimited text and a header; white space is written as is."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+     .option("nullValue", null_value)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
