@@ -80,7 +80,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         status = found.next()
         p = status.getPath()
         text = p.toString()
-        rows.append((text, p.toUri().toString(), int(status.getLen()),
+        uri = p.toUri().toString()
+        # Spark reports local files as file:/path, the URI form as file:///path.
+        uri = "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
+        rows.append((text, uri, int(status.getLen()),
                      int(status.getModificationTime()), _is_hidden(text[len(base_text):])))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
@@ -104,5 +107,5 @@ def read_whole_texts(spark: SparkSession, root: str) -> DataFrame:
 
     A file becomes one value, so this suits files well under 2 GB.
     """
-    texts = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(root)
+    texts = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     return texts.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))

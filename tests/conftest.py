@@ -13,6 +13,8 @@ from decimal import Decimal
 import pytest
 
 os.environ["TZ"] = "UTC"
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_REPO, os.environ.get("PYTHONPATH")] if p)
 time.tzset()
 
 
