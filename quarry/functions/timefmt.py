@@ -47,15 +47,13 @@ def _try_cast_utc(body: Column) -> Column:
 
 
 def written_hour(c: Column | str) -> Column:
-    """The hour as written in a valid click timestamp; null when the timestamp is invalid."""
-    t = trimmed(c)
-    return F.when(click_timestamp(c).isNotNull(), F.substring(t, 12, 2).cast("int"))
+    """The hour as written in a valid click timestamp (its UTC hour); null when invalid."""
+    return F.hour(F.convert_timezone(None, F.lit("UTC"), click_timestamp(c).cast("timestamp_ntz")))
 
 
 def written_day(c: Column | str) -> Column:
     """The calendar day of a valid click timestamp (its UTC date)."""
-    t = trimmed(c)
-    return F.when(click_timestamp(c).isNotNull(), F.substring(t, 1, 10).try_cast("date"))
+    return F.convert_timezone(None, F.lit("UTC"), click_timestamp(c).cast("timestamp_ntz")).cast("date")
 
 
 def day_first_date(c: Column | str) -> Column:
@@ -70,13 +68,15 @@ def format_day_first(c: Column | str) -> Column:
 
 
 def time_of_day_seconds(c: Column | str) -> Column:
-    """Seconds since midnight of an ``H:M:S`` time (one or two digits each), else null."""
+    """Seconds since midnight of an ``H:M:S`` time (one or two digits each), else null.
+
+    One regular-expression check for the form, then a strict parse on the epoch day that
+    rejects hours past 23 and minutes or seconds past 59.
+    """
     x = _col(c)
-    h = F.regexp_extract(x, TIME_OF_DAY_FORM, 1).try_cast("int")
-    m = F.regexp_extract(x, TIME_OF_DAY_FORM, 2).try_cast("int")
-    s = F.regexp_extract(x, TIME_OF_DAY_FORM, 3).try_cast("int")
-    ok = x.rlike(TIME_OF_DAY_FORM) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    on_epoch_day = F.concat(F.lit("1970-01-01 "), x, F.lit(" +0000"))
+    parsed = F.try_to_timestamp(on_epoch_day, F.lit("yyyy-MM-dd H:m:s Z"))
+    return F.when(x.rlike(TIME_OF_DAY_FORM), F.unix_seconds(parsed).cast("int"))
 
 
 def format_time_of_day(seconds: Column | str) -> Column:

@@ -51,13 +51,21 @@ def check_stops(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
     return checked.withColumn("_reason", reason)
 
 
-def clean_stops(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
-    """Kept timetable rows with zero-padded ``HH:mm:ss`` times."""
+def clean_stops_timed(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
+    """Kept rows with zero-padded times, plus ``_arr``: the arrival in seconds since midnight.
+
+    Later steps reuse ``_arr`` instead of parsing the rewritten text again.
+    """
     checked = check_stops(stops, fill).where(F.col("_reason").isNull())
     return checked.withColumns({
         "arrival_time": format_time_of_day("_arr"),
         "departure_time": format_time_of_day("_dep"),
-    }).select(*TIMETABLE_COLUMNS)
+    }).select(*TIMETABLE_COLUMNS, "_arr")
+
+
+def clean_stops(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
+    """Kept timetable rows with zero-padded ``HH:mm:ss`` times."""
+    return clean_stops_timed(stops, fill).select(*TIMETABLE_COLUMNS)
 
 
 def rejected_stops(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
@@ -84,10 +92,14 @@ def decode_stops(messages: DataFrame) -> DataFrame:
     return messages.select(parsed.alias("r")).select("r.*")
 
 
+def _arrival_seconds(cleaned: DataFrame):
+    return F.col("_arr") if "_arr" in cleaned.columns else time_of_day_seconds("arrival_time")
+
+
 def arrivals(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
     """(station_code, arrival_ts): cleaned arrival times placed on the service date."""
     return cleaned.select("station_code", anchor_on_date(
-        time_of_day_seconds("arrival_time"), service_date).alias("arrival_ts"))
+        _arrival_seconds(cleaned), service_date).alias("arrival_ts"))
 
 
 def rolling_counts(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
@@ -139,8 +151,8 @@ def peak_windows(counts: DataFrame) -> DataFrame:
 
 
 def time_of_day_histogram(cleaned: DataFrame) -> DataFrame:
-    hour = F.floor(time_of_day_seconds("arrival_time") / 3600)
-    return (cleaned.groupBy("station_code", time_interval_label(hour).alias("time_interval"))
+    hours = cleaned.select("station_code", F.floor(_arrival_seconds(cleaned) / 3600).alias("_h"))
+    return (hours.groupBy("station_code", time_interval_label(F.col("_h")).alias("time_interval"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -198,12 +210,12 @@ def rolling_counts_update_batches(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def hourly_station_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tumbling_window_counts(arrivals(clean_stops(_stops(spark, tables_dir))),
+    return tumbling_window_counts(arrivals(clean_stops_timed(_stops(spark, tables_dir))),
                                   "arrival_ts", ["station_code"], 3600, "arrivals")
 
 
 def station_peak_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return peak_windows(rolling_counts(clean_stops(_stops(spark, tables_dir))))
+    return peak_windows(rolling_counts(clean_stops_timed(_stops(spark, tables_dir))))
 
 
 def schedule_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +227,7 @@ def stops_unknown_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_time_of_day_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return time_of_day_histogram(clean_stops(_stops(spark, tables_dir)))
+    return time_of_day_histogram(clean_stops_timed(_stops(spark, tables_dir)))
 
 
 # --- DuckDB statements of the same results ----------------------------------------------
