@@ -69,7 +69,7 @@ def digit_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DIGITS_JOIN_BY_POSITION_SQL = """
 SELECT p.row_pos, l.label,
-       CAST(list_count(list_filter(v, lambda x: x IS NULL)) AS INT) AS n_null_pixels,
+       CAST(len(list_filter(v, lambda x: x IS NULL)) AS INT) AS n_null_pixels,
        CAST(coalesce(list_sum(list_filter(v, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS pixel_sum
 FROM (SELECT row_pos, list_value(*COLUMNS('pixel_.*')) AS v FROM digit_pixels) p
 JOIN digit_labels l USING (row_pos)

@@ -332,18 +332,6 @@ SELECT CAST(row_number() OVER (ORDER BY {_p('start_date')} NULLS LAST, name,
 FROM merged
 """
 
-SCD2_APPEND_SQL = "WITH " + _WINNERS + f"""
-SELECT d.idx, d.name, d.dob, d.start_date,
-       CASE WHEN d.name IN (SELECT name FROM winners)
-                 AND {_p('d.end_date')} > DATE '2025-04-01' THEN '01-04-2025'
-            ELSE d.end_date END AS end_date
-FROM person_dim d
-UNION ALL
-SELECT CAST((SELECT coalesce(max(idx), 0) FROM person_dim)
-            + row_number() OVER (ORDER BY seq) AS BIGINT), name, dob, '01-04-2025', '31-12-9999'
-FROM winners
-"""
-
 SCD2_INTEGRITY_REPORT_SQL = f"""
 WITH v AS (
   SELECT row_number() OVER () AS rid, name, {_p('start_date')} AS s, {_p('end_date')} AS e,

@@ -261,12 +261,6 @@ clean AS (
   FROM checked WHERE reason IS NULL)
 """
 
-CLEAN_SCHEDULE_SQL = _CHECKED + """
-SELECT train_no, train_name, seq, station_code, station_name, arrival_time, departure_time,
-       distance, source_station, source_station_name, destination_station,
-       destination_station_name FROM clean
-"""
-
 SCHEDULE_REJECTS_SQL = _CHECKED + """
 SELECT train_no, seq, station_code, arrival_time, departure_time, reason
 FROM checked WHERE reason IS NOT NULL

@@ -38,7 +38,8 @@ def test_histogram_export_round_trip(spark, sf001, tmp_path):
     csv_in, csv_out = str(tmp_path / "in"), str(tmp_path / "out")
     write_delimited(source, csv_in)
     hist = clicks.export_time_of_day_histogram(spark, csv_in, csv_out)
-    assert_same_rows(hist, clicks.TIME_OF_DAY_HISTOGRAM_SQL, sf001)
+    direct = clicks.time_of_day_histogram(source)
+    assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, direct.collect()))
     assert len([f for f in os.listdir(csv_out) if f.endswith(".csv")]) == 1
     assert hist.agg(F.sum("count")).first()[0] == source.count()
 

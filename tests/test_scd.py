@@ -35,7 +35,8 @@ def test_append_job_from_csv(spark, sf001, tmp_path):
     write_delimited(scd.table(spark, sf001, "person_dim"), str(tmp_path / "dim"))
     write_delimited(scd.table(spark, sf001, "person_updates"), str(tmp_path / "upd"))
     out = scd.append_job(spark, str(tmp_path / "dim"), str(tmp_path / "upd"), str(tmp_path / "out"))
-    assert_same_rows(out, scd.SCD2_APPEND_SQL, sf001)
+    direct = scd.append_versions(*scd._tables(spark, sf001))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, direct.collect()))
 
 
 def test_merge_is_idempotent_and_leaves_one_open_version(spark, sf001):

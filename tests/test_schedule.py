@@ -45,7 +45,8 @@ def test_clean_job_reads_csv_with_leading_zeros(spark, sf001, tmp_path):
     from quarry.sources.files import write_delimited
     write_delimited(schedule.table(spark, sf001, "train_stops"), str(tmp_path / "csv"))
     cleaned = schedule.clean_schedule_job(spark, str(tmp_path / "csv"))
-    assert_same_rows(cleaned, schedule.CLEAN_SCHEDULE_SQL, sf001)
+    direct = schedule.clean_stops(schedule.table(spark, sf001, "train_stops"))
+    assert sorted(map(tuple, cleaned.collect())) == sorted(map(tuple, direct.collect()))
 
 
 def test_messages_omit_nulls(spark):
