@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +73,24 @@ def features(images: DataFrame) -> DataFrame:
     return assembler.transform(images).select("row_pos", "label", "features")
 
 
-def index_labels(train: DataFrame):
-    """Fit the label indexer (frequency order) on the training rows."""
-    return StringIndexer(inputCol="label_text", outputCol="label_index",
-                         stringOrderType="frequencyDesc").fit(
-        train.withColumn("label_text", F.col("label").cast("string")))
+def index_labels(labels: DataFrame) -> StringIndexerModel:
+    """Label indexer in the order of ``label_index`` over the whole label table.
 
+    Only the distinct class labels reach the driver (ten for digits), never the rows.
+    """
+    ordered = label_index(labels).orderBy("label_index").select("label").collect()
+    return StringIndexerModel.from_labels([str(r["label"]) for r in ordered],
+                                          inputCol="label_text", outputCol="label_index")
 
-def fit_tree(train: DataFrame, max_depth: int = 5) -> PipelineModel:
-    """Label index, depth-limited Gini tree with 32 bins, and the index-to-label map."""
-    indexer = index_labels(train)
+
+def fit_tree(train: DataFrame, indexer: StringIndexerModel,
+             max_depth: int = 5) -> PipelineModel | None:
+    """Label index, depth-limited Gini tree with 32 bins, and the index-to-label map.
+
+    Returns None when there is no training row to fit on.
+    """
+    if train.isEmpty():
+        return None
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                   maxDepth=max_depth, impurity="gini", maxBins=32,
                                   seed=TREE_SEED)
@@ -92,7 +100,10 @@ def fit_tree(train: DataFrame, max_depth: int = 5) -> PipelineModel:
     return PipelineModel(stages=[indexer, tree.fit(indexed), back])
 
 
-def predict(model: PipelineModel, images: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | None, images: DataFrame) -> DataFrame:
+    if model is None:
+        return images.select("row_pos", "label", F.lit(None).cast("int").alias("prediction")) \
+            .limit(0)
     scored = model.transform(images.withColumn("label_text", F.col("label").cast("string")))
     return scored.select("row_pos", "label",
                          F.col("predicted_label").cast("int").alias("prediction"))
@@ -113,10 +124,15 @@ def weighted_precision(predictions: DataFrame, label: str = "label",
         F.sum("n_c").cast("bigint").alias("n"))
 
 
-def tune_depth(train: DataFrame, depths: Sequence[int] = (5, 10, 15), folds: int = 3,
+def tune_depth(train: DataFrame, indexer: StringIndexerModel,
+               depths: Sequence[int] = (5, 10, 15), folds: int = 3,
                parallelism: int = 3, seed: int = TREE_SEED):
-    """Cross-validate tree depth by weighted precision; the best is refit on all rows."""
-    indexer = index_labels(train)
+    """Cross-validate tree depth by weighted precision; the best is refit on all rows.
+
+    Returns (None, None) when there is no training row.
+    """
+    if train.isEmpty():
+        return None, None
     indexed = indexer.transform(train.withColumn("label_text", F.col("label").cast("string")))
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                   impurity="gini", maxBins=32, seed=seed)

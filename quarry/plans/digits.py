@@ -36,13 +36,17 @@ def digit_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_digit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = _sides(spark, tables_dir)
-    model = dg.fit_tree(sides.where(F.col("split") == "train"), max_depth=5)
+    indexer = dg.index_labels(table(spark, tables_dir, "digit_labels"))
+    model = dg.fit_tree(sides.where(F.col("split") == "train"), indexer, max_depth=5)
     return dg.predict(model, sides.where(F.col("split") == "test"))
 
 
 def tune_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = _sides(spark, tables_dir)
-    cv_model, best = dg.tune_depth(sides.where(F.col("split") == "train"))
+    indexer = dg.index_labels(table(spark, tables_dir, "digit_labels"))
+    cv_model, best = dg.tune_depth(sides.where(F.col("split") == "train"), indexer)
+    if best is None:
+        return spark.createDataFrame([], "param STRING, value STRING")
     best.write().overwrite().save(scratch_path(spark, "digit_tree"))
     scored = dg.predict(best, sides.where(F.col("split") == "test"))
     precision = dg.weighted_precision(scored).first()["weighted_precision"]

@@ -49,8 +49,18 @@ def test_tree_separates_and_maps_back_to_labels(spark):
                                    "row_pos BIGINT, pixel_1 INT, pixel_2 INT")
     labels = spark.createDataFrame(rows, "row_pos BIGINT, label INT")
     images = dg.features(dg.labelled_images(pixels, labels))
-    model = dg.fit_tree(images, max_depth=3)
+    model = dg.fit_tree(images, dg.index_labels(labels), max_depth=3)
     predicted = dg.predict(model, images)
     assert predicted.where(F.col("prediction") != F.col("label")).count() == 0
     index = {r.label: r.label_index for r in dg.label_index(labels).collect()}
     assert index == {7: 0, 3: 1}
+
+
+def test_fit_without_training_rows_predicts_nothing(spark):
+    # Made-up single-image tables with no training row left after the split.
+    pixels = spark.createDataFrame([(0, 5, 1)], "row_pos BIGINT, pixel_1 INT, pixel_2 INT")
+    labels = spark.createDataFrame([(0, 4)], "row_pos BIGINT, label INT")
+    images = dg.features(dg.labelled_images(pixels, labels))
+    model = dg.fit_tree(images.limit(0), dg.index_labels(labels))
+    assert model is None
+    assert dg.predict(model, images).count() == 0
