@@ -111,16 +111,22 @@ def rolling_counts(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> Data
 def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
                              checkpoint: str, service_date: str = SERVICE_DATE,
                              trigger: str | None = None,
-                             max_per_trigger: int | None = 1) -> DataFrame:
+                             max_per_trigger: int | None = 1,
+                             watermark: str | None = None) -> DataFrame:
     """Stream the rolling counts in update mode, storing every micro-batch.
 
-    Late messages always count (no watermark). Returns the stored batches; the current
-    state is :func:`current_rolling_counts` of them.
+    By default late messages always count (no watermark) and window state is never evicted.
+    A long-running stream passes ``watermark`` (such as ``"30 minutes"``) so windows that
+    ended that long before the latest arrival are dropped from state. Returns the stored
+    batches; the current state is :func:`current_rolling_counts` of them.
     """
     stops = decode_stops(subscribe(spark, topic, max_per_trigger))
     cleaned = check_stops(stops).where(F.col("_reason").isNull())
     ts = anchor_on_date(F.col("_arr"), service_date).alias("arrival_ts")
-    counts = (cleaned.select("station_code", ts)
+    timed = cleaned.select("station_code", ts)
+    if watermark:
+        timed = timed.withWatermark("arrival_ts", watermark)
+    counts = (timed
               .groupBy(F.window("arrival_ts", "20 minutes", "10 seconds"), "station_code")
               .count()
               .select(F.col("window.start").alias("window_start"),

@@ -68,3 +68,24 @@ def test_stream_equals_batch(spark, sf0001, tmp_path):
     batch = schedule.rolling_counts(cleaned)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert batch.agg(F.sum("count")).first()[0] == 120 * cleaned.count()
+
+
+def test_watermark_drops_arrivals_behind_it(spark, sf0001, tmp_path):
+    import time
+
+    from quarry.sources.messages import Topic
+    one = schedule.clean_stops(schedule.table(spark, sf0001, "train_stops")).limit(1).cache()
+    topic = Topic.folder(str(tmp_path / "topic"))
+    # Made-up times: two arrivals near 10:00, then a 05:00 one, hours behind the watermark.
+    # Spark drops late rows by the watermark of the batch before, so the late row comes third.
+    for arrival, departure in [("10:00:00", "10:05:00"), ("10:01:00", "10:05:00"),
+                               ("05:00:00", "05:05:00")]:
+        schedule.publish_stops(one.withColumn("arrival_time", F.lit(arrival))
+                               .withColumn("departure_time", F.lit(departure))
+                               .coalesce(1), topic)
+        time.sleep(1.1)
+    batches = schedule.run_rolling_count_stream(spark, topic, str(tmp_path / "out"),
+                                                str(tmp_path / "chk"), watermark="10 minutes")
+    current = schedule.current_rolling_counts(batches)
+    assert current.agg(F.sum("count")).first()[0] == 240
+    assert current.where(F.hour("window_end") < 9).count() == 0
