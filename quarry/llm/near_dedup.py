@@ -9,11 +9,10 @@ Processes of one level share one stream of points, and points later than a slot
 use are never drawn, so most shingles cost a single draw.
 
 Signatures are cut into bands; documents that agree in a band meet in a bucket. In each
-bucket all members are compared with one of them, the hub, by exact multiset overlap. Those
-linked to the hub need no further links among themselves. Members the hub does not reach go
-into another round with new hubs, together with the linked members that the triangle
-inequality allows to be similar to them, until no bucket is left. So no bucket emits its
-pairs, and no link between two members is lost. Connected documents form a class.
+bucket all members are compared with one of them, the hub, by exact multiset overlap, and
+linked documents form a class. Buckets that still hold several classes go into another
+round, in which the members are compared with a new hub of another class, until a round
+links nothing more. So a round costs one comparison per member, however large its bucket.
 """
 
 from __future__ import annotations
@@ -121,13 +120,16 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bag as sorted distinct marks, one per unit of weight, so overlap is a set overlap."""
+    """Each bag as sorted 32-bit marks, one per unit of weight, so overlap is a set overlap.
+
+    Two texts of a thousand words share a mark by chance once in four thousand comparisons.
+    """
     for batch in batches:
         for part in text_slices(batch.column(1)):
             row, shingle = _bags(part, SHINGLE_WORDS)
             start, count = _runs(row, shingle)
             nth = np.arange(len(row)) - np.repeat(start, count)
-            marks = mix(shingle + (nth.astype(_U) << _U(_KEY_BITS)))
+            marks = (mix(shingle + (nth.astype(_U) << _U(_KEY_BITS))) >> _U(32)).astype(np.uint32)
             bounds = np.r_[0, np.cumsum(np.bincount(row, minlength=part.rows))]
             yield pa.record_batch([
                 batch.column(0).slice(part.first_row, part.rows),
@@ -139,7 +141,7 @@ def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         similarity = np.zeros(batch.num_rows)
         for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
-            a, b = np.frombuffer(a.as_buffer(), _U), np.frombuffer(b.as_buffer(), _U)
+            a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b))
             if min(len(a), len(b)) < SIMILARITY / 2 * max(len(a), len(b)):
                 similarity[i] = min(len(a), len(b)) / max(len(a), len(b))  # an upper bound
                 continue
@@ -151,34 +153,32 @@ def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                               names=["id", "hub", "similarity"])
 
 
-def _bucket_links(members: DataFrame, marks: DataFrame) -> DataFrame | None:
-    """(id, hub) links that connect all similar members of every bucket."""
-    spark, links, hubs = members.sparkSession, None, 1
-    while not members.isEmpty():
-        # One hub per salt class: a keyed minimum, however many members a bucket has.
-        chosen = members.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(hubs)).alias("salt")).agg(
-            F.min("id").alias("hub"))
-        main = members.groupBy("key").agg(F.min("id").alias("main"))
-        met = stored(members.join(chosen, "key").join(main, "key").where("id != hub"), "met")
-        pairs = met.select("id", "hub").distinct()
-        compared = stored(
+def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """(node, root) of all documents linked by comparisons with the hubs of their buckets."""
+    links = members.sparkSession.createDataFrame([], "id long, hub long")
+    mixed, roots, turn = members.withColumn("class", F.col("id")), None, 0
+    while True:
+        # A keyed minimum picks each bucket's hub, in a new order every time.
+        order = F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("order"), "id", "class")
+        hubs = mixed.groupBy("key").agg(F.min(order).alias("hub"))
+        pairs = (mixed.join(hubs, "key").where(F.col("class") != F.col("hub.class"))
+                 .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub"))
+                 .distinct())
+        found = stored(
             pairs.join(marks.withColumnRenamed("marks", "a"), "id")
             .join(marks.select(F.col("id").alias("hub"), F.col("marks").alias("b")), "hub")
             .select("id", "hub", "a", "b")
-            .mapInArrow(_overlap_batches, "id long, hub long, similarity double"), "compared")
-        found = compared.where(F.col("similarity") >= SIMILARITY).select("id", "hub")
-        links = found if links is None else links.unionByName(found)
-        apart = (met.where("hub = main").join(compared, ["id", "hub"])
-                 .select("key", "id", (1 - F.col("similarity")).alias("distance")))
-        reach = 1 - SIMILARITY
-        nearest = (apart.where(F.col("distance") > reach + 1e-9)
-                   .groupBy("key").agg(F.min("distance").alias("nearest")))
-        left = (apart.join(nearest, "key").where(F.col("distance") >= F.col("nearest") - reach - 1e-9)
-                .select("key", "id")
-                .join(chosen.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti"))
-        members = stored(_shared(left), "members")
-        hubs *= 4
-    return links if links is not None else spark.createDataFrame([], "id long, hub long")
+            .mapInArrow(_overlap_batches, "id long, hub long, similarity double")
+            .where(F.col("similarity") >= SIMILARITY).select("id", "hub"), "links")
+        if found.isEmpty():
+            return roots if roots is not None else components(links, "id", "hub")
+        links = links.unionByName(found)
+        roots = stored(components(links, "id", "hub"), "roots")
+        classed = (members.join(roots, F.col("id") == F.col("node"), "left")
+                   .select("key", "id", F.coalesce("root", "id").alias("class")))
+        several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+                   .where("a != b").select("key"))
+        mixed, turn = stored(classed.join(several, "key", "left_semi"), "mixed"), turn + 1
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     met = members.select("id").distinct()
     marks = stored(texts.join(met, "id", "left_semi")
                    .mapInArrow(_element_batches, "id long, marks binary"), "marks")
-    roots = components(_bucket_links(members, marks), "id", "hub")
+    roots = _bucket_classes(members, marks)
     classed = (signed.select("id", "n_shingles", "bag_a", "bag_b").join(same, ["bag_a", "bag_b"])
                .join(roots, F.col("first") == F.col("node"), "left")
                .select("id", "n_shingles", F.coalesce("root", "first").alias("class_id")))
