@@ -2,10 +2,10 @@
 
 The index holds one posting (term, document, position) for every occurrence of a term that
 any test item uses; other terms can never take part in a match. A phrase is ten consecutive
-words of an item, or a whole shorter item. For each phrase the rarest term in the documents
-is looked up first. Each of its postings, shifted by the term's place in the item, gives an
-alignment of item and document. Postings of the item's other terms are then intersected at
-those shifted positions. Phrases whose words all line up are exact matches; phrases with at
+words of an item, or a whole shorter item. For each phrase the two terms that are rarest in
+the documents are looked up first. Their postings, shifted by each term's place in the item,
+give alignments of item and document; where both lists meet, the postings of the item's other
+terms are intersected at the shifted positions. Phrases whose words all line up are exact matches; phrases with at
 least eight of ten words in place are reported as proximity matches.
 """
 
@@ -48,22 +48,27 @@ def item_terms(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def index_terms(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Postings (term, doc, position) of the given terms in all documents, as a stored table."""
+    # The outer form, as the plain one first filters on the array and so splits every text twice.
     words = docs.select(F.col(id_col).alias("doc"),
-                        F.posexplode(word_array(F.col(text_col))).alias("position", "word"))
+                        F.posexplode_outer(word_array(F.col(text_col))).alias("position", "word"))
     return stored(words.join(terms, "word").select("term", "doc", "position"), "postings")
 
 
 def rarest_terms(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """(item, place, term) of the rarest term of every phrase that the documents could hold."""
+    """(item, place, term, needed) of the two rarest terms of every phrase the documents could hold.
+
+    ``needed`` is 2, or 1 for an item of one word.
+    """
     seen = postings.groupBy("term").agg(F.count("*").alias("postings"))
     phrase = Window.partitionBy("item").orderBy("place").rowsBetween(0, PHRASE_WORDS - 1)
+    term = F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "term", "place")
     ranked = items.join(seen, "term", "left").select(
-        "item", "place", "n_terms",
-        F.min(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "term", "place"))
-        .over(phrase).alias("rarest"))
+        "item", "place", "n_terms", F.sort_array(F.collect_list(term).over(phrase)).alias("terms"))
     starts = F.col("place") <= F.greatest(F.col("n_terms") - PHRASE_WORDS, F.lit(0))
-    return (ranked.where(starts & (F.col("rarest.postings") > 0))
-            .select("item", "rarest.place", "rarest.term").distinct())
+    return (ranked.where(starts & (F.col("terms")[0]["postings"] > 0))
+            .select("item", F.least("n_terms", F.lit(2)).alias("needed"),
+                    F.explode(F.slice("terms", 1, 2)).alias("t"))
+            .select("item", "t.place", "t.term", "needed").distinct())
 
 
 def phrase_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,15 +84,18 @@ def phrase_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
                    .withColumn("term", F.xxhash64("word")), "items")
     postings = index_terms(docs, stored(words.select("word", "term").distinct(), "terms"), id_col, text_col)
     rarest = stored(rarest_terms(words, postings), "rarest")
-    alignments = (postings.join(rarest, "term")
-                  .select("doc", "item", (F.col("position") - F.col("place")).alias("shift")).distinct())
+    alignments = stored(
+        postings.join(rarest, "term")
+        .groupBy("doc", "item", (F.col("position") - F.col("place")).alias("shift"), "needed")
+        .agg(F.count("*").alias("found")).where("found >= needed").select("doc", "item", "shift"), "alignments")
+    aligned = stored(alignments.select("doc").distinct(), "aligned")
     expected = alignments.join(words, "item").select(
         "doc", "item", "item_id", "shift", "place", "n_terms", "term",
         (F.col("shift") + F.col("place")).alias("position"))
     line = Window.partitionBy("doc", "item", "shift").orderBy("place")
     ahead, behind = line.rangeBetween(0, PHRASE_WORDS - 1), line.rangeBetween(1 - PHRASE_WORDS, 0)
     phrase = F.least("n_terms", F.lit(PHRASE_WORDS))
-    return (expected.join(postings, ["doc", "position", "term"])
+    return (expected.join(postings.join(aligned, "doc", "left_semi"), ["doc", "position", "term"])
             .withColumn("in_place", F.count("*").over(ahead))
             .withColumn("exact", F.max(F.col("in_place") == phrase).over(behind))
             .withColumn("near", F.max(F.col("in_place") >= F.least(phrase, F.lit(NEAR_WORDS))).over(behind))
