@@ -1,8 +1,8 @@
 """Words and word shingles of Arrow text columns, computed on raw UTF-8 bytes with numpy.
 
 A word is a run of ASCII letters, digits and bytes of non-ASCII characters; ASCII letters
-are lower-cased. Words are named by 64-bit hashes. Texts are processed in slices of a few
-megabytes, so memory follows the slice (or the longest single text), not the batch.
+are lower-cased. Words are named by 64-bit hashes. Texts are processed in slices of about
+a megabyte, so memory follows the slice (or the longest single text), not the batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
