@@ -130,8 +130,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The documents without an exact match, with all their columns."""
-    hit = phrase_matches(docs, items, id_col, text_col).where("exact").select("doc").distinct()
-    return docs.join(hit, F.col(id_col) == F.col("doc"), "left_anti")
+    hit = phrase_matches(docs, items, id_col, text_col).where("exact").select(F.col("doc").alias(id_col)).distinct()
+    return docs.join(hit, id_col, "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

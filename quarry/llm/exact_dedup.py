@@ -52,8 +52,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
     """The documents that stay, with all their columns."""
     dropped = (text_copies(docs, id_col, text_col, keep).where(~F.col("kept"))
-               .select(F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+               .select(id_col))
+    return docs.join(dropped, id_col, "left_anti")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

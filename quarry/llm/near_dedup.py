@@ -223,8 +223,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class, with all its columns."""
     dropped = (near_copies(docs, id_col, text_col).where(~F.col("kept"))
-               .select(F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+               .select(id_col))
+    return docs.join(dropped, id_col, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,8 +234,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that the classifier fitted on them accepts, with all their columns."""
     rejected = (score_quality(docs, fit_quality(docs, id_col, text_col), id_col, text_col)
-                .where(~F.col("kept")).select(F.col(id_col).alias("_rejected")))
-    return docs.join(rejected, F.col(id_col) == F.col("_rejected"), "left_anti")
+                .where(~F.col("kept")).select(id_col))
+    return docs.join(rejected, id_col, "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
