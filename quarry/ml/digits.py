@@ -102,8 +102,7 @@ def fit_tree(train: DataFrame, indexer: StringIndexerModel,
 
 def predict(model: PipelineModel | None, images: DataFrame) -> DataFrame:
     if model is None:
-        return images.select("row_pos", "label", F.lit(None).cast("int").alias("prediction")) \
-            .limit(0)
+        return images.select("row_pos", "label", F.lit(None).cast("int").alias("prediction"))
     scored = model.transform(images.withColumn("label_text", F.col("label").cast("string")))
     return scored.select("row_pos", "label",
                          F.col("predicted_label").cast("int").alias("prediction"))

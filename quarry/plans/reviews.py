@@ -103,20 +103,20 @@ def review_messages(lines: DataFrame) -> DataFrame:
                         F.to_json(F.struct(F.col("line").alias("text"))).alias("value"))
 
 
-def publish_reviews(lines: DataFrame, topic: Topic, n_files: int = 4) -> None:
-    ordered = lines.repartitionByRange(n_files, "line_no").sortWithinPartitions("line_no")
+def publish_reviews(lines: DataFrame, topic: Topic) -> None:
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
     publish(review_messages(ordered), topic, "value", key="key")
 
 
 def run_scoring_stream(spark: SparkSession, topic: Topic, model_path: str, out_path: str,
                        log_path: str, checkpoint: str,
-                       max_per_trigger: int | None = 1) -> DataFrame:
+                       max_files: int | None = 1) -> DataFrame:
     """Score JSON-wrapped CSV review messages; one stored batch and one log row per batch.
 
     The model is loaded once, before the stream starts. A failing batch fails the query.
     """
     model = rv.load_model(model_path)
-    records = subscribe(spark, topic, max_per_trigger, REVIEW_RECORD_SCHEMA)
+    records = subscribe(spark, topic, max_files, REVIEW_RECORD_SCHEMA)
     lines = records.select(F.col("key").cast("string").cast("bigint").alias("line_no"),
                            text_member(utf8_text("value")).alias("line"))
     cleaned = rv.cleaned_records(lines.where(F.col("line").isNotNull()))

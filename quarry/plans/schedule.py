@@ -111,7 +111,7 @@ def rolling_counts(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> Data
 def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
                              checkpoint: str, service_date: str = SERVICE_DATE,
                              trigger: str | None = None,
-                             max_per_trigger: int | None = 1,
+                             max_files: int | None = 1,
                              watermark: str | None = None) -> DataFrame:
     """Stream the rolling counts in update mode, storing every micro-batch.
 
@@ -120,7 +120,7 @@ def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
     ended that long before the latest arrival are dropped from state. Returns the stored
     batches; the current state is :func:`current_rolling_counts` of them.
     """
-    stops = decode_stops(subscribe(spark, topic, max_per_trigger))
+    stops = decode_stops(subscribe(spark, topic, max_files))
     cleaned = check_stops(stops).where(F.col("_reason").isNull())
     ts = anchor_on_date(F.col("_arr"), service_date).alias("arrival_ts")
     timed = cleaned.select("station_code", ts)
@@ -201,7 +201,7 @@ def publish_schedule_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _streamed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic.folder(scratch_path(spark, "timetable_topic"))
-    publish_stops(clean_stops(_stops(spark, tables_dir)).repartition(4), topic)
+    publish_stops(clean_stops(_stops(spark, tables_dir)), topic)
     return run_rolling_count_stream(spark, topic, scratch_path(spark, "rolling_counts"),
                                     scratch_path(spark, "rolling_counts_checkpoint"))
 

@@ -23,6 +23,16 @@ CHUNK_LINES = 1000
 PREVIEW_CHARS = 20
 
 
+def _parsed(raw: Column) -> Column:
+    """The JSON object a text consists of, null when anything follows it.
+
+    The parser stops behind the first value, so the text is read as the only item of a list.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    alone = raw.rlike(r"\}\s*\z") & F.try_variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def _member(parsed: Column) -> tuple[Column, Column]:
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     member = F.try_variant_get(parsed, "$.text", "variant")
@@ -32,7 +42,7 @@ def _member(parsed: Column) -> tuple[Column, Column]:
 
 def text_member(raw: Column) -> Column:
     """The string member ``text`` of a JSON object text, else null."""
-    parsed = F.try_parse_json(raw)
+    parsed = _parsed(raw)
     _, has_text = _member(parsed)
     return F.when(has_text, F.try_variant_get(parsed, "$.text", "string"))
 
@@ -40,7 +50,7 @@ def text_member(raw: Column) -> Column:
 def reject_reason(value: Column) -> Column:
     """Why a message holds no usable line: 'not utf-8', 'bad json', 'no text', 'blank'."""
     as_text = value.cast("string")
-    parsed = F.try_parse_json(utf8_text(value))
+    parsed = _parsed(utf8_text(value))
     is_object, has_text = _member(parsed)
     text = F.try_variant_get(parsed, "$.text", "string")
     return (F.when(~F.is_valid_utf8(as_text), F.lit("not utf-8"))
@@ -67,17 +77,21 @@ def as_bus_records(messages: DataFrame) -> DataFrame:
 
 
 def rejects(messages: DataFrame) -> DataFrame:
-    distinct = messages.dropDuplicates(["msg_offset"])
     reason = reject_reason(F.col("value"))
-    return (distinct.select("msg_offset", "partition_no", reason.alias("reason"),
+    # The few rejects are filtered first, so that no other message body is shuffled.
+    return (messages.select("msg_offset", "partition_no", reason.alias("reason"),
                             utf8_text("value").alias("raw"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull()).dropDuplicates(["msg_offset", "partition_no"]))
 
 
 def latest(messages: DataFrame, n: int = 20) -> DataFrame:
     """The n most recently published distinct records (ties by offset, newest first)."""
-    distinct = messages.dropDuplicates(["msg_offset"])
-    return (distinct.orderBy(F.col("published_at").desc(), F.col("msg_offset").desc()).limit(n)
+    newest = (messages.select("published_at", "msg_offset", "partition_no").distinct()
+              .orderBy(F.col("published_at").desc(), F.col("msg_offset").desc()).limit(n))
+    # Bodies are fetched for the n records alone; a repeated record is an exact copy.
+    return (messages.join(F.broadcast(newest), ["published_at", "msg_offset", "partition_no"], "left_semi")
+            .dropDuplicates(["msg_offset", "partition_no"])
+            .orderBy(F.col("published_at").desc(), F.col("msg_offset").desc())
             .select("msg_offset", "partition_no", "published_at",
                     utf8_text("value").alias("value")))
 
@@ -105,15 +119,15 @@ def publish_lines(objects: DataFrame, topic: Topic) -> DataFrame:
 
 def run_monitor(spark: SparkSession, topic: Topic, out_path: str, log_path: str,
                 checkpoint: str, record_schema: str = BUS_RECORD_SCHEMA,
-                dedupe: bool = True, max_per_trigger: int | None = 1) -> DataFrame:
+                dedupe: bool = True, max_files: int | None = 1) -> DataFrame:
     """Decode a stream of text messages, append rows per micro-batch and log each batch.
 
-    With ``dedupe`` a redelivered offset is dropped by streaming de-duplication, whose
+    With ``dedupe`` a redelivered record (same partition and offset) is dropped by streaming de-duplication, whose
     state is kept in the checkpoint, so a restart neither loses nor repeats a record.
     """
-    records = subscribe(spark, topic, max_per_trigger, record_schema)
+    records = subscribe(spark, topic, max_files, record_schema)
     if dedupe:
-        records = records.dropDuplicates(["offset"])
+        records = records.dropDuplicates(["partition", "offset"])
     if "offset" not in records.columns:
         records = records.select(F.lit(None).cast("bigint").alias("offset"),
                                  F.lit(None).cast("int").alias("partition"),
@@ -131,7 +145,7 @@ def _monitor_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
 def relay(spark: SparkSession, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Publish stored text as line messages, then consume them: (rows, batch log)."""
     topic = Topic.folder(scratch_path(spark, "line_topic"))
-    publish_lines(objects.repartition(4), topic)
+    publish_lines(objects, topic)
     out, log, checkpoint = _monitor_paths(spark, "relay")
     rows = run_monitor(spark, topic, out, log, checkpoint, record_schema="value BINARY",
                        dedupe=False)

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import click_timestamp, written_hour

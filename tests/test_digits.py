@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from pyspark.sql import functions as F
 
 from quarry.ml import digits as dg
@@ -56,11 +56,11 @@ def test_tree_separates_and_maps_back_to_labels(spark):
     assert index == {7: 0, 3: 1}
 
 
-def test_fit_without_training_rows_predicts_nothing(spark):
+def test_fit_without_training_rows_predicts_null(spark):
     # Made-up single-image tables with no training row left after the split.
     pixels = spark.createDataFrame([(0, 5, 1)], "row_pos BIGINT, pixel_1 INT, pixel_2 INT")
     labels = spark.createDataFrame([(0, 4)], "row_pos BIGINT, label INT")
     images = dg.features(dg.labelled_images(pixels, labels))
     model = dg.fit_tree(images.limit(0), dg.index_labels(labels))
     assert model is None
-    assert dg.predict(model, images).count() == 0
+    assert [r.prediction for r in dg.predict(model, images).collect()] == [None]

@@ -6,7 +6,7 @@ import io
 import os
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from pyspark.sql import functions as F
 
 from quarry.plans import schedule

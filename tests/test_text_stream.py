@@ -7,7 +7,8 @@ import json
 from pyspark.sql import functions as F
 
 from quarry.plans import text_stream as ts
-from quarry.sources.messages import Topic
+from quarry.plans.files import run_notice_stream
+from quarry.sources.messages import Topic, publish
 
 # Made-up message values, one per decoding rule.
 VALUES = [
@@ -77,3 +78,28 @@ def test_line_message_is_json(spark):
     df = spark.createDataFrame([('say "hi"\t',)], "text STRING")
     value = df.select(ts.line_message(F.col("text")).alias("v")).first().v
     assert json.loads(bytes(value).decode("utf-8")) == {"text": 'say "hi"\t'}
+
+
+def test_equal_offsets_of_different_partitions_survive(spark, tmp_path):
+    # Made-up records: three partitions that each number their records from 0, one sent twice.
+    sent = [(i, p, b'{"text": "a line"}') for p in range(3) for i in range(5)] + [(0, 0, b'{"text": "a line"}')]
+    records = spark.createDataFrame(sent, "offset long, partition int, value binary").withColumn(
+        "timestamp", F.lit("2025-03-03").cast("timestamp"))
+    records.write.parquet(str(tmp_path / "in"))
+    rows = ts.run_monitor(spark, Topic.folder(str(tmp_path / "in")), str(tmp_path / "out"),
+                          str(tmp_path / "log"), str(tmp_path / "chk"))
+    assert rows.count() == 15
+
+
+def test_text_behind_the_json_object_is_rejected(spark):
+    # Made-up messages, whole and followed by junk.
+    raw = spark.createDataFrame([('{"text":"a"} ',), ('{"text":"a"} junk',), ('{"text":"a"},{"text":"b"}',)], "r string")
+    assert [r[0] for r in raw.select(ts.text_member(F.col("r"))).collect()] == ["a", None, None]
+
+
+def test_every_notice_without_a_key_counts(spark, tmp_path):
+    notices = spark.createDataFrame([(f"store://b/missing{i}",) for i in range(6)], "uri string")
+    publish(notices, Topic.folder(str(tmp_path / "in")), "uri")
+    counted = run_notice_stream(spark, Topic.folder(str(tmp_path / "in")), {"store://": str(tmp_path) + "/"},
+                                str(tmp_path / "out"), str(tmp_path / "chk"))
+    assert counted.count() == 6
