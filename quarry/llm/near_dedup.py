@@ -11,8 +11,8 @@ use are never drawn, so most shingles cost a single draw.
 Signatures are cut into bands; documents that agree in a band meet in a bucket. In each
 bucket all members are compared with one of them, the hub, by exact multiset overlap, and
 linked documents form a class. Buckets that still hold several classes go into another
-round, in which the members are compared with a new hub of another class, until hardly any
-comparison finds a link. So a round costs one comparison per member, however large its bucket.
+round, in which the members are compared with a new hub of another class, until a round
+links nothing more. So a round costs one comparison per member, however large its bucket.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ SLOTS = 64
 BAND_ROWS = 4
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-# Rounds end when fewer of their comparisons than this find documents to link.
-LEAST_YIELD = 0.02
 
 _U = np.uint64
 _KEY_BITS = 44
@@ -172,13 +170,10 @@ def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
             .select("id", "hub", "a", "b")
             .mapInArrow(_overlap_batches, "id long, hub long, similarity double"), "compared")
         found = compared.where(F.col("similarity") >= SIMILARITY).select("id", "hub")
-        n_found, n_compared = found.count(), compared.count()
-        if not n_found:
+        if found.isEmpty():
             return roots if roots is not None else components(links, "id", "hub")
         links = links.unionByName(found)
         roots = stored(components(links, "id", "hub"), "roots")
-        if n_found < LEAST_YIELD * n_compared:
-            return roots
         classed = (members.join(roots, F.col("id") == F.col("node"), "left")
                    .select("key", "id", F.coalesce("root", "id").alias("class")))
         several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
