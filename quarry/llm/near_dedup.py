@@ -9,19 +9,25 @@ Processes of one level share one stream of points, and points later than a slot
 use are never drawn, so most shingles cost a single draw.
 
 Signatures are cut into bands; documents that agree in a band meet in a bucket. In each
-bucket all members are compared with one of them, the hub, by exact multiset overlap, and
-linked documents form a class. Buckets that still hold several classes go into another
-round, in which the members are compared with a new hub of another class, until a round
-links nothing more. So a round costs one comparison per member, however large its bucket.
+bucket all members are compared with one of them, the hub, and linked documents form a
+class. Buckets that still hold several classes go into further rounds, in which members are
+compared with up to eight new hubs of other classes, until a round links nothing more. So a
+round costs a bounded number of comparisons per member, however large its bucket.
+
+A comparison first counts the slots in which short sketches of the signatures differ. Only
+pairs that could be similar by that count go on to the exact multiset overlap, which needs
+the shingles of both texts. Of pairs with a similarity of 0.8, this sets aside about one in
+100,000; the bands miss one in 5,000.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components, stored
@@ -32,6 +38,9 @@ SLOTS = 64
 BAND_ROWS = 4
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
+LATER_HUBS = 8
+SKETCH_BITS = 4
+MOST_DIFFERING = 26  # slots of 64; 12 are expected at a similarity of 0.8
 
 _U = np.uint64
 _KEY_BITS = 44
@@ -98,6 +107,19 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _sketches(signature: np.ndarray) -> np.ndarray:
+    """Some bits of every slot: word ``b`` of a row holds the b-th bit of each of its 64 slots."""
+    bits, slot = mix(signature.view(_U)), np.arange(SLOTS, dtype=_U)
+    return np.stack([(((bits >> _U(b)) & _U(1)) << slot).sum(axis=1, dtype=_U)
+                     for b in range(SKETCH_BITS)], axis=1)
+
+
+def _differing(a: str, b: str) -> Column:
+    """Number of slots in which two sketches differ."""
+    words = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(SKETCH_BITS)]
+    return F.bit_count(reduce(Column.bitwiseOR, words))
+
+
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
@@ -111,12 +133,13 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             first = np.r_[0, np.cumsum(np.bincount(row[start], minlength=part.rows))][:-1][kept]
             bag = [np.add.reduceat(m, first) if len(kept) else np.zeros(0, _U)
                    for m in (marks, mix(marks))]
-            offsets = np.arange(len(kept) + 1, dtype=np.int32) * keys.shape[1]
+            lists = [pa.ListArray.from_arrays(
+                pa.array(np.arange(len(kept) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+                for x in (keys, _sketches(signature[kept]).view(np.int64))]
             yield pa.record_batch([
                 batch.column(0).slice(part.first_row, part.rows).take(pa.array(kept)),
                 pa.array(n[kept]), pa.array(bag[0].view(np.int64)), pa.array(bag[1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-                names=["id", "n_shingles", "bag_a", "bag_b", "bands"])
+                *lists], names=["id", "n_shingles", "bag_a", "bag_b", "bands", "sketch"])
 
 
 def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,29 +176,39 @@ def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                               names=["id", "hub", "similarity"])
 
 
+def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
+    """(id, hub) of members and hubs of their buckets that may be similar and are of two classes."""
+    # All buckets rank documents alike, so buckets of the same members choose the same hubs.
+    order = F.xxhash64("id", F.lit(turn))
+    part = F.pmod(order, F.lit(LATER_HUBS if turn else 1))
+    hubs = mixed.groupBy("key", part.alias("part")).agg(
+        F.min(F.struct(order.alias("order"), "id", "class", "sketch")).alias("hub"))
+    hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class"),
+                       F.col("hub.sketch").alias("hub_sketch"))
+    return (mixed.join(hubs, "key")
+            .where((F.col("class") != F.col("hub_class"))
+                   & (_differing("sketch", "hub_sketch") <= MOST_DIFFERING))
+            .select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct())
+
+
 def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
     """(node, root) of all documents linked by comparisons with the hubs of their buckets."""
-    links = members.sparkSession.createDataFrame([], "id long, hub long")
+    compared = members.sparkSession.createDataFrame([], "id long, hub long, similarity double")
     mixed, roots, turn = members.withColumn("class", F.col("id")), None, 0
     while True:
-        # A keyed minimum picks each bucket's hub, in a new order every time.
-        order = F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("order"), "id", "class")
-        hubs = mixed.groupBy("key").agg(F.min(order).alias("hub"))
-        pairs = (mixed.join(hubs, "key").where(F.col("class") != F.col("hub.class"))
-                 .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub"))
-                 .distinct())
-        compared = stored(
+        pairs = _hub_pairs(mixed, turn).join(compared, ["id", "hub"], "left_anti")
+        latest = stored(
             pairs.join(marks.withColumnRenamed("marks", "a"), "id")
             .join(marks.select(F.col("id").alias("hub"), F.col("marks").alias("b")), "hub")
             .select("id", "hub", "a", "b")
             .mapInArrow(_overlap_batches, "id long, hub long, similarity double"), "compared")
-        found = compared.where(F.col("similarity") >= SIMILARITY).select("id", "hub")
-        if found.isEmpty():
+        compared = compared.unionByName(latest)
+        links = compared.where(F.col("similarity") >= SIMILARITY)
+        if latest.where(F.col("similarity") >= SIMILARITY).isEmpty():
             return roots if roots is not None else components(links, "id", "hub")
-        links = links.unionByName(found)
         roots = stored(components(links, "id", "hub"), "roots")
         classed = (members.join(roots, F.col("id") == F.col("node"), "left")
-                   .select("key", "id", F.coalesce("root", "id").alias("class")))
+                   .select("key", "id", "sketch", F.coalesce("root", "id").alias("class")))
         several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
                    .where("a != b").select("key"))
         mixed, turn = stored(classed.join(several, "key", "left_semi"), "mixed"), turn + 1
@@ -198,10 +231,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(
         _signature_batches,
-        "id long, n_shingles long, bag_a long, bag_b long, bands array<long>"), "signatures")
+        "id long, n_shingles long, bag_a long, bag_b long, bands array<long>, sketch array<long>"), "signatures")
     same = signed.groupBy("bag_a", "bag_b").agg(F.min("id").alias("first"))
     firsts = signed.select("id", "bands").join(same.select(F.col("first").alias("id")), "id", "left_semi")
-    members = stored(_shared(firsts.select(F.explode("bands").alias("key"), "id")), "members")
+    members = stored(_shared(firsts.select(F.explode("bands").alias("key"), "id"))
+                     .join(signed.select("id", "sketch"), "id"), "members")
     met = members.select("id").distinct()
     marks = stored(texts.join(met, "id", "left_semi")
                    .mapInArrow(_element_batches, "id long, marks binary"), "marks")
