@@ -212,6 +212,9 @@ def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
         several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
                    .where("a != b").select("key"))
         mixed, turn = stored(classed.join(several, "key", "left_semi"), "mixed"), turn + 1
+        if turn == 1:  # Most documents are settled, so later rounds move only the shingles of the rest.
+            left = mixed.select("id").distinct()
+            marks = stored(marks.join(left, "id", "left_semi"), "marks")
 
 
 def _shared(members: DataFrame) -> DataFrame:
