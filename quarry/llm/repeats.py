@@ -2,11 +2,16 @@
 
 A byte goes when it lies in any string of 100 bytes that also starts earlier, in a document
 of a smaller id or earlier in the same one. Texts equal to an earlier text go as a whole.
-In the others, content-chosen anchors narrow the search: of every 51 neighbouring strings
-of 50 bytes the one with the smallest hash is an anchor, so each string of 100 bytes holds
-one, and equal strings hold equal ones. Only strings around anchors that occur more than
-once are compared across documents, by 64-bit hash; the earliest start of each comes from a
-keyed minimum, so a passage of any frequency leaves each task once.
+The others are compared in two steps, so that a long repeat costs few rows:
+
+1. Every string of 100 bytes belongs to its anchor, the one of its 51 runs of 50 bytes with
+   the smallest hash. Neighbouring strings of one anchor form a stretch. Stretches of equal
+   bytes hold equal strings, so all but the earliest of them go as a whole.
+2. Equal strings have equal anchors. So only stretches that differ but share an anchor are
+   taken apart into strings, and all but the earliest of equal strings go.
+
+Stretches and strings are compared by 64-bit hash. The earliest of each comes from a keyed
+minimum, so a passage of any frequency leaves each task once.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
-from quarry.llm.textbytes import _BASE, _BASE_INVERSE, mix, text_slices
+from quarry.llm.textbytes import RunHashes, TextSlice, mix, text_slices
 from quarry.session import table
 
 LENGTH = 100
@@ -28,79 +33,79 @@ _U = np.uint64
 _VALUES = mix(np.arange(1, 257, dtype=_U))
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` bytes, by its start."""
-    n = len(data)
-    if n < length:
-        return np.zeros(0, _U)
-    up = np.cumprod(np.r_[_U(1), np.full(n, _BASE)], dtype=_U)
-    down = np.cumprod(np.r_[_U(1), np.full(n - length, _BASE_INVERSE)], dtype=_U)
-    sums = np.r_[_U(0), np.cumsum(_VALUES[data] * up[:n], dtype=_U)]
-    return mix((sums[length:] - sums[:-length]) * down)
-
-
-def anchors_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash) of the anchors of one text."""
-    hashes = string_hashes(data, ANCHOR)
-    span = LENGTH - ANCHOR + 1
-    if len(hashes) < span:
-        return np.zeros(0, np.int64), np.zeros(0, _U)
-    least, width = hashes, 1
+def _smallest(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """(value, place) of the first smallest of every ``span`` neighbours."""
+    place, width = np.arange(len(hashes), dtype=np.int32), 1
     while width < span:
         step = min(width, span - width)
-        least, width = np.minimum(least[:len(least) - step], least[step:]), width + step
-    # An anchor is the least of at least one of the windows that hold it.
-    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    held = np.zeros(len(hashes), bool)
-    for at, end in zip(first, np.r_[first[1:], len(least)]):
-        inside = hashes[at:end - 1 + span]
-        held[at + np.flatnonzero(inside == least[at])] = True
-    start = np.flatnonzero(held)
-    return start, hashes[start]
-
-
-def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        later = hashes[step:] < hashes[:-step]
+        hashes = np.where(later, hashes[step:], hashes[:-step])
+        place = np.where(later, place[step:], place[:-step])
+        width += step
+    return hashes, place
+
+
+def stretches_of(part: TextSlice) -> tuple[np.ndarray, ...]:
+    """(row, at, n, anchor, content): stretches of ``n`` strings, from byte ``at`` of a row on."""
+    size = len(part.data)
+    if size < LENGTH:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, _U),) * 2
+    hashes, start = RunHashes(part.data, _VALUES), np.arange(size - ANCHOR + 1)
+    anchor, place = _smallest(hashes.between(start, start + ANCHOR), LENGTH - ANCHOR + 1)
+    # Strings never cross from one text into the next.
+    crossing = np.zeros(size + 1, np.int32)
+    np.add.at(crossing, np.maximum(part.bounds[1:-1] - LENGTH + 1, 0), 1)
+    np.add.at(crossing, part.bounds[1:-1], -1)
+    start = np.flatnonzero(np.cumsum(crossing)[:len(anchor)] == 0)
+    new = np.ones(len(start), bool)
+    new[1:] = (start[1:] != start[:-1] + 1) | (place[start[1:]] != place[start[:-1]])
+    first = np.flatnonzero(new)
+    n, start = np.diff(np.r_[first, len(start)]), start[first]
+    row = np.searchsorted(part.bounds, start, "right") - 1
+    return row, start - part.bounds[row], n, anchor[start], hashes.between(start, start + n - 1 + LENGTH)
+
+
+def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            found = [anchors_of(part.data[a:b]) for a, b in zip(part.bounds, part.bounds[1:])]
-            ids = batch.column(0).to_numpy()[part.first_row:part.first_row + part.rows]
+            row, at, n, anchor, content = stretches_of(part)
             yield pa.record_batch([
-                pa.array(np.repeat(ids, [len(f[0]) for f in found])),
-                pa.array(np.concatenate([f[0] for f in found]).astype(np.int32)),
-                pa.array(np.concatenate([f[1] for f in found]).view(np.int64))], names=["id", "at", "anchor"])
+                batch.column(0).slice(part.first_row, part.rows).take(pa.array(row)),
+                pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
+                pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
+                names=["id", "at", "n", "anchor", "content"])
+
+
+def _covered(size: int, parts: pa.Scalar, length: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the (at, n) ``parts``, each longer by ``length`` - 1."""
+    edge = np.zeros(size + 1, np.int32)
+    if parts.values is not None:
+        at, n = (parts.values.field(i).to_numpy() for i in range(2))
+        np.add.at(edge, at, 1)
+        np.add.at(edge, at + n + length - 1, -1)
+    return np.cumsum(edge)[:-1] > 0
 
 
 def _string_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of 100 bytes that holds one of the listed anchors."""
+    """Every string of 100 bytes in the listed stretches."""
     for batch in batches:
         for row, part in enumerate(text_slices(batch.column(1), 1)):
-            hashes = string_hashes(part.data, LENGTH)
-            edge = np.zeros(len(hashes) + LENGTH + 1, np.int64)
-            at = batch.column(2)[row].values.to_numpy()
-            np.add.at(edge, np.maximum(at + ANCHOR - LENGTH, 0), 1)
-            np.add.at(edge, np.minimum(at + 1, len(edge) - 1), -1)
-            start = np.flatnonzero(np.cumsum(edge)[:len(hashes)] > 0)
+            start = np.flatnonzero(_covered(len(part.data), batch.column(2)[row], 1))
+            strings = RunHashes(part.data, _VALUES).between(start, start + LENGTH)
             yield pa.record_batch([
                 pa.array(np.full(len(start), batch.column(0)[row].as_py(), np.int64)),
-                pa.array(start.astype(np.int32)), pa.array(hashes[start].view(np.int64))],
+                pa.array(start.astype(np.int32)), pa.array(strings.view(np.int64))],
                 names=["id", "at", "string"])
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts (bytes) without the listed strings."""
+    """Texts (bytes) without the strings that begin in the listed parts."""
     for batch in batches:
         rows = []
         for row, value in enumerate(batch.column(1)):
             data = np.frombuffer(value.as_buffer(), np.uint8)
-            if batch.column(3)[row].as_py():
-                gone = np.ones(len(data), bool)
-            else:
-                edge = np.zeros(len(data) + 1, np.int64)
-                at = batch.column(2)[row].values
-                at = at.to_numpy() if at is not None else np.zeros(0, np.int64)
-                np.add.at(edge, at, 1)
-                np.add.at(edge, at + LENGTH, -1)
-                gone = np.cumsum(edge)[:-1] > 0
+            gone = (np.ones(len(data), bool) if batch.column(3)[row].as_py()
+                    else _covered(len(data), batch.column(2)[row], LENGTH))
             spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
             rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         columns = list(zip(*rows)) or [[]] * 4
@@ -121,18 +126,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = named.groupBy("m", "n").agg(F.min("id").alias("first"))
     copies = stored(named.join(firsts, ["m", "n"]).where("id != first").select("id"), "copies")
     own = long.join(copies, "id", "left_anti")
-    anchors = stored(own.mapInArrow(_anchor_batches, "id long, at int, anchor long"), "anchors")
-    common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    near = anchors.join(common, "anchor").groupBy("id").agg(F.collect_list("at").alias("anchors"))
-    strings = stored(own.join(near, "id").select("id", "text", "anchors")
+    place = F.struct("id", "at")
+
+    stretches = stored(own.mapInArrow(
+        _stretch_batches, "id long, at int, n int, anchor long, content long"), "stretches")
+    common = stretches.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
+    stretches = stored(stretches.join(common, "anchor", "left_semi"), "shared")
+    earliest = stored(stretches.groupBy("anchor", "content").agg(
+        F.min(F.struct("id", "at", "n")).alias("first"), F.count("*").alias("uses")), "earliest")
+    repeated = (stretches.join(earliest.where("uses > 1").select("content", "anchor", "first"), ["anchor", "content"])
+                .where(place > F.struct("first.id", "first.at")).select("id", "at", "n"))
+
+    varied = earliest.groupBy("anchor").agg(F.count("*").alias("forms")).where("forms > 1").select("anchor")
+    parts = (earliest.join(varied, "anchor", "left_semi").select("first.*")
+             .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("parts")))
+    strings = stored(own.join(parts, "id").select("id", "text", "parts")
                      .mapInArrow(_string_batches, "id long, at int, string long"), "strings")
-    earliest = (strings.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("string", "first"))
-    later = (strings.join(earliest, "string").where(F.struct("id", "at") > F.col("first"))
-             .groupBy("id").agg(F.collect_list("at").alias("strings")))
-    marks = later.unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("strings")))
-    return (texts.join(marks.withColumn("whole", F.col("strings").isNull()), "id", "left")
-            .select("id", F.col("text").cast("binary").alias("text"), "strings",
+    first = (strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+             .where("uses > 1").select("string", "first"))
+    later = strings.join(first, "string").where(place > F.col("first")).select("id", "at", F.lit(1).alias("n"))
+
+    marks = (repeated.unionByName(later).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("parts"))
+             .unionByName(copies.select("id", F.lit(None).cast("array<struct<at:int,n:int>>").alias("parts"))))
+    return (texts.join(marks.withColumn("whole", F.col("parts").isNull()), "id", "left")
+            .select("id", F.col("text").cast("binary").alias("text"), "parts",
                     F.coalesce("whole", F.lit(False)).alias("whole"))
             .mapInArrow(_kept_batches, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))

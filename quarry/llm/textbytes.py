@@ -56,6 +56,22 @@ class _Powers:
 _POWERS = _Powers()
 
 
+class RunHashes:
+    """Hashes of any runs of bytes of ``data``: equal for equal bytes, wherever they stand.
+
+    ``values`` gives the number that stands for each byte, so bytes may count as equal.
+    """
+
+    def __init__(self, data: np.ndarray, values: np.ndarray) -> None:
+        up, self._down = _POWERS.upto(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * up[:len(data)], out=self._sums[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._down[start]
+                   + (end - start).astype(np.uint64))
+
+
 @dataclass
 class TextSlice:
     """Consecutive rows of a batch: ``data[bounds[i]:bounds[i + 1]]`` is the text of row i."""
@@ -118,10 +134,7 @@ def words_of(part: TextSlice) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     end = np.flatnonzero(ends) + 1
-    up, down = _POWERS.upto(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+    hashes = RunHashes(data, _BYTE_VALUES).between(start, end)
     first = np.searchsorted(start, bounds)
     per_row = np.diff(first)
     return Words(start, end, hashes, np.repeat(np.arange(part.rows), per_row), per_row)
