@@ -4,11 +4,13 @@ A byte goes when it lies in any string of 100 bytes that also starts earlier, in
 of a smaller id or earlier in the same one. Texts equal to an earlier text go as a whole.
 The others are compared in two steps, so that a long repeat costs few rows:
 
-1. Every string of 100 bytes belongs to its anchor, the one of its 51 runs of 50 bytes with
-   the smallest hash. Neighbouring strings of one anchor form a stretch. Stretches of equal
-   bytes hold equal strings, so all but the earliest of them go as a whole.
-2. Equal strings have equal anchors. So only stretches that differ but share an anchor are
-   taken apart into strings, and all but the earliest of equal strings go.
+1. Every string of 100 bytes belongs to its anchor, the one of its runs of 32 bytes with the
+   smallest hash. Neighbouring strings of one anchor form a stretch. Stretches of equal bytes
+   hold equal strings, so all but the earliest of them go as a whole.
+2. Equal strings have equal anchors in the same place. So only stretches that differ but
+   share an anchor are taken apart, into groups of up to eight strings, cut at fixed
+   distances from the anchor. Equal strings also share the bytes common to their group, its
+   core. Of the groups whose core occurs again, all but the earliest of equal strings go.
 
 Stretches and strings are compared by 64-bit hash. The earliest of each comes from a keyed
 minimum, so a passage of any frequency leaves each task once.
@@ -28,7 +30,8 @@ from quarry.llm.textbytes import RunHashes, TextSlice, mix, text_slices
 from quarry.session import table
 
 LENGTH = 100
-ANCHOR = 50
+ANCHOR = 32
+GROUP = 8
 _U = np.uint64
 _VALUES = mix(np.arange(1, 257, dtype=_U))
 
@@ -46,10 +49,13 @@ def _smallest(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stretches_of(part: TextSlice) -> tuple[np.ndarray, ...]:
-    """(row, at, n, anchor, content): stretches of ``n`` strings, from byte ``at`` of a row on."""
+    """(row, at, n, ahead, anchor, content): stretches of ``n`` strings, from byte ``at`` of a row on.
+
+    The anchor lies ``ahead`` bytes after ``at``.
+    """
     size = len(part.data)
     if size < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, _U),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, _U),) * 2
     hashes, start = RunHashes(part.data, _VALUES), np.arange(size - ANCHOR + 1)
     anchor, place = _smallest(hashes.between(start, start + ANCHOR), LENGTH - ANCHOR + 1)
     # Strings never cross from one text into the next.
@@ -62,18 +68,19 @@ def stretches_of(part: TextSlice) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     n, start = np.diff(np.r_[first, len(start)]), start[first]
     row = np.searchsorted(part.bounds, start, "right") - 1
-    return row, start - part.bounds[row], n, anchor[start], hashes.between(start, start + n - 1 + LENGTH)
+    return (row, start - part.bounds[row], n, place[start] - start, anchor[start],
+            hashes.between(start, start + n - 1 + LENGTH))
 
 
 def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            row, at, n, anchor, content = stretches_of(part)
+            row, *spans, anchor, content = stretches_of(part)
             yield pa.record_batch([
                 batch.column(0).slice(part.first_row, part.rows).take(pa.array(row)),
-                pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
+                *[pa.array(x.astype(np.int32)) for x in spans],
                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                names=["id", "at", "n", "anchor", "content"])
+                names=["id", "at", "n", "ahead", "anchor", "content"])
 
 
 def _covered(size: int, parts: pa.Scalar, length: int) -> np.ndarray:
@@ -86,16 +93,25 @@ def _covered(size: int, parts: pa.Scalar, length: int) -> np.ndarray:
     return np.cumsum(edge)[:-1] > 0
 
 
-def _string_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of 100 bytes in the listed stretches."""
+def _group_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of the listed stretches, in groups with the hash of their core."""
     for batch in batches:
         for row, part in enumerate(text_slices(batch.column(1), 1)):
-            start = np.flatnonzero(_covered(len(part.data), batch.column(2)[row], 1))
-            strings = RunHashes(part.data, _VALUES).between(start, start + LENGTH)
+            at, n, ahead = (batch.column(2)[row].values.field(i).to_numpy().astype(np.int64) for i in range(3))
+            start = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+            anchor = np.repeat(at + ahead, n)
+            # The last place at which a string of the group could begin; its core starts there.
+            last = anchor - (anchor - start) // GROUP * GROUP
+            first = np.flatnonzero(np.r_[True, (last[1:] != last[:-1]) | (anchor[1:] != anchor[:-1])])
+            hashes = RunHashes(part.data, _VALUES)
+            strings, last = hashes.between(start, start + LENGTH), last[first]
             yield pa.record_batch([
-                pa.array(np.full(len(start), batch.column(0)[row].as_py(), np.int64)),
-                pa.array(start.astype(np.int32)), pa.array(strings.view(np.int64))],
-                names=["id", "at", "string"])
+                pa.array(np.full(len(first), batch.column(0)[row].as_py(), np.int64)),
+                pa.array(start[first].astype(np.int32)),
+                pa.array(hashes.between(last, last + LENGTH - GROUP + 1).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.r_[first, len(start)].astype(np.int32)),
+                                         pa.array(strings.view(np.int64)))],
+                names=["id", "at", "core", "strings"])
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,19 +145,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.struct("id", "at")
 
     stretches = stored(own.mapInArrow(
-        _stretch_batches, "id long, at int, n int, anchor long, content long"), "stretches")
+        _stretch_batches, "id long, at int, n int, ahead int, anchor long, content long"), "stretches")
     common = stretches.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
     stretches = stored(stretches.join(common, "anchor", "left_semi"), "shared")
     earliest = stored(stretches.groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "at", "n")).alias("first"), F.count("*").alias("uses")), "earliest")
+        F.min(F.struct("id", "at", "n", "ahead")).alias("first"), F.count("*").alias("uses")), "earliest")
     repeated = (stretches.join(earliest.where("uses > 1").select("content", "anchor", "first"), ["anchor", "content"])
                 .where(place > F.struct("first.id", "first.at")).select("id", "at", "n"))
 
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("forms")).where("forms > 1").select("anchor")
     parts = (earliest.join(varied, "anchor", "left_semi").select("first.*")
-             .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("parts")))
-    strings = stored(own.join(parts, "id").select("id", "text", "parts")
-                     .mapInArrow(_string_batches, "id long, at int, string long"), "strings")
+             .groupBy("id").agg(F.collect_list(F.struct("at", "n", "ahead")).alias("parts")))
+    groups = stored(own.join(parts, "id").select("id", "text", "parts")
+                    .mapInArrow(_group_batches, "id long, at int, core long, strings array<long>"), "groups")
+    cores = groups.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core")
+    strings = stored(groups.join(cores, "core", "left_semi")
+                     .select("id", "at", F.posexplode("strings").alias("nth", "string"))
+                     .select("id", (F.col("at") + F.col("nth")).alias("at"), "string"), "strings")
     first = (strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
              .where("uses > 1").select("string", "first"))
     later = strings.join(first, "string").where(place > F.col("first")).select("id", "at", F.lit(1).alias("n"))
