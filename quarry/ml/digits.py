@@ -15,7 +15,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import number_rows
@@ -123,16 +123,24 @@ def weighted_precision(predictions: DataFrame, label: str = "label",
         F.sum("n_c").cast("bigint").alias("n"))
 
 
+def fold_of(folds: int, seed: int) -> Column:
+    """Validation fold of an image, from its position and the seed alone."""
+    return F.pmod(F.xxhash64(F.lit(seed), "row_pos"), F.lit(folds)).cast("int")
+
+
 def tune_depth(train: DataFrame, indexer: StringIndexerModel,
                depths: Sequence[int] = (5, 10, 15), folds: int = 3,
                parallelism: int = 3, seed: int = TREE_SEED):
     """Cross-validate tree depth by weighted precision; the best is refit on all rows.
 
-    Returns (None, None) when there is no training row.
+    Folds do not depend on how the rows are partitioned. Returns (None, None) when there is
+    no training row.
     """
     if train.isEmpty():
         return None, None
-    indexed = indexer.transform(train.withColumn("label_text", F.col("label").cast("string")))
+    # Every fit reads these rows, so the wide join behind them runs once.
+    indexed = (indexer.transform(train.withColumn("label_text", F.col("label").cast("string")))
+               .withColumn("fold", fold_of(folds, seed)).persist())
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_index",
                                   impurity="gini", maxBins=32, seed=seed)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
@@ -140,8 +148,9 @@ def tune_depth(train: DataFrame, indexer: StringIndexerModel,
                                                   predictionCol="prediction",
                                                   metricName="weightedPrecision")
     cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
+                        numFolds=folds, foldCol="fold", seed=seed, parallelism=parallelism)
     cv_model = cv.fit(indexed)
+    indexed.unpersist()
     back = IndexToString(inputCol="prediction", outputCol="predicted_label",
                          labels=indexer.labels)
     return cv_model, PipelineModel(stages=[indexer, cv_model.bestModel, back])

@@ -187,8 +187,9 @@ def text_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_text_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = rv.load_model(trained_model_path(spark, tables_dir))
-    records = rv.cleaned_records(_lines(spark, tables_dir))
-    return rv.score(model, records).select("line_no", "token_pos", "word", "prediction")
+    lines = _lines(spark, tables_dir)
+    null_profiles(rv.parse_records(lines)).write.parquet(scratch_path(spark, "review_scores", "null_profile"))
+    return rv.score(model, rv.cleaned_records(lines)).select("line_no", "token_pos", "word", "prediction")
 
 
 def text_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

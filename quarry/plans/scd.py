@@ -251,6 +251,38 @@ def scd2_new_key_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("seq", "name", "idx")
 
 
+# Changes of a person's value between two days, both included.
+_CHANGES_STATEMENT = """
+SELECT idx, name, start AS changed_on, old_dob, dob AS new_dob
+FROM (SELECT *, lag(dob) OVER versions AS old_dob, lag(idx) OVER versions IS NOT NULL AS follows
+      FROM {versions}
+      WINDOW versions AS (PARTITION BY name ORDER BY start, idx))
+WHERE follows AND start BETWEEN :first_day AND :last_day AND NOT (dob <=> old_dob)
+"""
+
+
+def value_changes(dim: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """idx, name, changed_on, old_dob, new_dob of every version that changed its predecessor's value."""
+    dated = dim.withColumn("start", day_first_date("start_date")).where(F.col("start").isNotNull())
+    return dim.sparkSession.sql(_CHANGES_STATEMENT, args={"first_day": first_day, "last_day": last_day},
+                                versions=dated)
+
+
+def history_depth(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """(name, n_versions, n_updates) per name of the dimension; repeated updates count once."""
+    depth = versions.groupBy("name").agg(F.count("*").alias("n_versions"))
+    fed = updates.select("name", "seq").distinct().groupBy("name").agg(F.count("*").alias("n_updates"))
+    return depth.join(fed, "name", "left").fillna(0, ["n_updates"])
+
+
+def scd2_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value_changes(table(spark, tables_dir, "person_dim"), dt.date(2020, 1, 1), dt.date(2024, 12, 31))
+
+
+def scd2_history_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_depth(scd2_merge(spark, tables_dir), table(spark, tables_dir, "person_updates"))
+
+
 # --- DuckDB statements of the same results ----------------------------------------------
 
 _PARSE = r"""CASE WHEN regexp_full_match({c}, '\d{{2}}-\d{{2}}-\d{{4}}')
@@ -325,6 +357,22 @@ merged AS (
 
 SCD2_MERGE_SQL = _MERGE_BODY + "SELECT * FROM merged"
 
+SCD2_HISTORY_DEPTH_SQL = _MERGE_BODY + """
+SELECT name, CAST(count(*) AS BIGINT) AS n_versions,
+       CAST((SELECT count(DISTINCT seq) FROM person_updates u WHERE u.name = merged.name) AS BIGINT) AS n_updates
+FROM merged GROUP BY name
+"""
+
+SCD2_CHANGE_LOG_SQL = f"""
+WITH v AS (
+  SELECT idx, name, dob, {_p('start_date')} AS s,
+         row_number() OVER (PARTITION BY name ORDER BY {_p('start_date')}, idx) AS nth
+  FROM person_dim WHERE {_p('start_date')} IS NOT NULL)
+SELECT b.idx, b.name, b.s AS changed_on, a.dob AS old_dob, b.dob AS new_dob
+FROM v a JOIN v b ON a.name = b.name AND b.nth = a.nth + 1
+WHERE b.s BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' AND a.dob IS DISTINCT FROM b.dob
+"""
+
 SCD2_MERGE_RENUMBERED_SQL = _MERGE_BODY + f"""
 SELECT CAST(row_number() OVER (ORDER BY {_p('start_date')} NULLS LAST, name,
                                         {_p('end_date')} NULLS LAST, idx) AS BIGINT) AS idx,

@@ -13,7 +13,7 @@ mode, every micro-batch stored, current state the latest count per group).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import (anchor_on_date, format_time_of_day, time_interval_label,
@@ -224,6 +224,44 @@ def station_peak_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_windows(rolling_counts(clean_stops_timed(_stops(spark, tables_dir))))
 
 
+def dwell_profile(stops: DataFrame) -> DataFrame:
+    """Per station, how long trains with a written arrival stand there, in seconds."""
+    dwell = F.col("_dep") - F.col("_arr")
+    return (check_stops(stops).where(F.col("_reason").isNull() & F.col("arrival_time").isNotNull())
+            .groupBy("station_code").agg(F.count("*").alias("n_stops"), F.avg(dwell).alias("mean_dwell_seconds"),
+                                         F.max(dwell).cast("bigint").alias("max_dwell_seconds")))
+
+
+def journeys(stops: DataFrame) -> DataFrame:
+    """Per train: stops, first and last station, distance, running time and average speed.
+
+    Running time is the sum of the steps from each readable time to the next, each less than
+    a day, so journeys may cross midnight. Rows that repeat a train and ``seq`` are one stop.
+    """
+    timed = stops.dropDuplicates(["train_no", "seq"]).select(
+        "train_no", "seq", "station_code", "distance",
+        time_of_day_seconds("arrival_time").alias("arr"), time_of_day_seconds("departure_time").alias("dep"))
+    before = Window.partitionBy("train_no").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.last(F.coalesce("dep", "arr"), ignorenulls=True).over(before)
+    running = F.pmod(F.coalesce("arr", "dep") - F.col("left"), F.lit(86400))
+    standing = F.pmod(F.col("dep") - F.col("arr"), F.lit(86400))
+    step = F.when(running.isNull(), standing).otherwise(running + F.coalesce(standing, F.lit(0)))
+    speed = F.when(F.col("duration_seconds") > 0, F.col("distance_km") * 3600.0 / F.col("duration_seconds"))
+    return (timed.withColumn("left", left).groupBy("train_no")
+            .agg(F.count("*").alias("n_stops"), F.min_by("station_code", "seq").alias("first_station"),
+                 F.max_by("station_code", "seq").alias("last_station"), F.max("distance").alias("distance_km"),
+                 F.sum(step).alias("duration_seconds"))
+            .withColumn("avg_speed_kmh", speed))
+
+
+def station_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dwell_profile(_stops(spark, tables_dir))
+
+
+def train_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys(_stops(spark, tables_dir))
+
+
 def schedule_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_profile(_stops(spark, tables_dir), TIMETABLE_COLUMNS)
 
@@ -272,6 +310,33 @@ SELECT train_no, seq, station_code, arrival_time, departure_time, reason
 FROM checked WHERE reason IS NOT NULL
 """
 
+STATION_DWELL_PROFILE_SQL = _CHECKED + """
+SELECT station_code, CAST(count(*) AS BIGINT) AS n_stops, avg(d - a) AS mean_dwell_seconds,
+       CAST(max(d - a) AS BIGINT) AS max_dwell_seconds
+FROM checked WHERE reason IS NULL AND arrival_time IS NOT NULL GROUP BY station_code
+"""
+
+TRAIN_JOURNEYS_SQL = _CHECKED + """
+, stops AS (
+  SELECT train_no, seq, any_value(station_code) AS station_code, max(distance) AS distance,
+         max(CASE WHEN arrival_time IS NOT NULL THEN a END) AS a,
+         max(CASE WHEN departure_time IS NOT NULL THEN d END) AS d
+  FROM checked GROUP BY train_no, seq),
+times AS (
+  SELECT train_no, seq, 0 AS leaves, a AS t FROM stops WHERE a IS NOT NULL
+  UNION ALL SELECT train_no, seq, 1, d FROM stops WHERE d IS NOT NULL),
+steps AS (
+  SELECT train_no, (t - lag(t) OVER (PARTITION BY train_no ORDER BY seq, leaves) + 86400) % 86400 AS step FROM times),
+durations AS (SELECT train_no, CAST(sum(step) AS BIGINT) AS duration FROM steps GROUP BY train_no),
+trains AS (
+  SELECT train_no, CAST(count(*) AS BIGINT) AS n_stops, arg_min(station_code, seq) AS first_station,
+         arg_max(station_code, seq) AS last_station, max(distance) AS distance_km
+  FROM stops GROUP BY train_no)
+SELECT trains.*, duration AS duration_seconds,
+       CASE WHEN duration > 0 THEN distance_km * 3600.0::DOUBLE / duration END AS avg_speed_kmh
+FROM trains LEFT JOIN durations USING (train_no)
+"""
+
 _WINDOW_STARTS = """
 , starts AS (
   SELECT station_code, (epoch(TIMESTAMP '2025-03-10') + a) // 10 * 10 - k * 10 AS s

@@ -9,7 +9,7 @@ member is a JSON string. Records of a message bus carry ``offset``, ``partition`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.lines import is_blank, preview, split_lf, strip_whitespace, utf8_text
@@ -106,6 +106,28 @@ def text_lines(objects: DataFrame) -> DataFrame:
             .where(F.col("text") != ""))
 
 
+def line_lengths(objects: DataFrame) -> DataFrame:
+    """Per stored text: number of lines, and smallest, quartile, largest and mean length.
+
+    A quartile is the smallest length that so large a share of the lines does not exceed.
+    Lines are counted per length first, so only distinct lengths are put in order.
+    """
+    counts = (text_lines(objects).groupBy("path", F.char_length("text").cast("bigint").alias("length"))
+              .agg(F.count("*").alias("n")))
+    ranked = counts.withColumns({
+        "upto": F.sum("n").over(Window.partitionBy("path").orderBy("length")),
+        "total": F.sum("n").over(Window.partitionBy("path"))})
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(F.col("upto") * 4 >= F.col("total") * quarters, F.col("length")))
+
+    profile = ranked.groupBy("path").agg(
+        F.sum("n").alias("n_lines"), F.min("length").alias("min_length"), quartile(1).alias("q1_length"),
+        quartile(2).alias("median_length"), quartile(3).alias("q3_length"), F.max("length").alias("max_length"),
+        (F.sum(F.col("length") * F.col("n")) / F.sum("n")).alias("mean_length"))
+    return objects.select("path").join(profile, "path", "left").fillna(0, ["n_lines"])
+
+
 def line_message(text: Column) -> Column:
     """UTF-8 JSON ``{"text": ...}`` message value."""
     return F.encode(F.to_json(F.struct(text.alias("text"))), "UTF-8")
@@ -154,6 +176,10 @@ def relay(spark: SparkSession, objects: DataFrame) -> tuple[DataFrame, DataFrame
 
 # --- entry points over the tables folder ---------------------------------------------------
 
+def text_line_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_lengths(table(spark, tables_dir, "text_objects"))
+
+
 def publish_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic.folder(scratch_path(spark, "line_topic"))
     return publish_lines(table(spark, tables_dir, "text_objects"), topic)

@@ -18,6 +18,7 @@ from quarry.plans import clicks
     ("click_null_profile", clicks.CLICK_NULL_PROFILE_SQL),
     ("top_clickers", clicks.TOP_CLICKERS_SQL),
     ("clicks_per_user_day", clicks.CLICKS_PER_USER_DAY_SQL),
+    ("click_sessions", clicks.CLICK_SESSIONS_SQL),
     ("click_distinct_rows", clicks.CLICK_DISTINCT_ROWS_SQL),
     ("click_log_validation", clicks.CLICK_LOG_VALIDATION_SQL),
 ])

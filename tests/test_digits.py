@@ -64,3 +64,16 @@ def test_fit_without_training_rows_predicts_null(spark):
     model = dg.fit_tree(images.limit(0), dg.index_labels(labels))
     assert model is None
     assert [r.prediction for r in dg.predict(model, images).collect()] == [None]
+
+
+def test_tuning_repeats_whatever_the_partitions(spark):
+    # Made-up images: pixel_1 decides the class, but for every seventh image.
+    rows = [(i, i * 37 % 100, int(i * 37 % 100 > 50) ^ int(i % 7 == 0)) for i in range(300)]
+    images = dg.features(spark.createDataFrame(
+        [(i, label, x, i % 5) for i, x, label in rows],
+        "row_pos BIGINT, label INT, pixel_1 INT, pixel_2 INT"))
+    indexer = dg.index_labels(images.select("row_pos", "label"))
+    runs = [dg.tune_depth(images.repartition(n), indexer, depths=(1, 4))[0] for n in (1, 5)]
+    assert runs[0].avgMetrics == pytest.approx(runs[1].avgMetrics)
+    assert dict(dg.best_params(runs[0])) == dict(dg.best_params(runs[1]))
+    assert dict(dg.best_params(runs[0]))["impurity"] == "gini"

@@ -16,6 +16,8 @@ UPD = "seq BIGINT, name STRING, dob STRING"
 @pytest.mark.parametrize("name, sql", [
     ("scd2_merge", scd.SCD2_MERGE_SQL),
     ("scd2_merge_renumbered", scd.SCD2_MERGE_RENUMBERED_SQL),
+    ("scd2_history_depth", scd.SCD2_HISTORY_DEPTH_SQL),
+    ("scd2_change_log", scd.SCD2_CHANGE_LOG_SQL),
     ("scd2_current_versions", scd.SCD2_CURRENT_VERSIONS_SQL),
     ("scd2_as_of_snapshot", scd.SCD2_AS_OF_SNAPSHOT_SQL),
     ("scd2_changed_keys", scd.SCD2_CHANGED_KEYS_SQL),

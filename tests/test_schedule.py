@@ -15,6 +15,8 @@ from quarry.plans import schedule
     ("schedule_rejects", schedule.SCHEDULE_REJECTS_SQL),
     ("hourly_station_arrivals", schedule.HOURLY_STATION_ARRIVALS_SQL),
     ("station_peak_window", schedule.STATION_PEAK_WINDOW_SQL),
+    ("station_dwell_profile", schedule.STATION_DWELL_PROFILE_SQL),
+    ("train_journeys", schedule.TRAIN_JOURNEYS_SQL),
     ("schedule_null_profile", schedule.SCHEDULE_NULL_PROFILE_SQL),
     ("stops_unknown_station", schedule.STOPS_UNKNOWN_STATION_SQL),
     ("station_time_of_day_histogram", schedule.STATION_TIME_OF_DAY_HISTOGRAM_SQL),

@@ -103,3 +103,18 @@ def test_every_notice_without_a_key_counts(spark, tmp_path):
     counted = run_notice_stream(spark, Topic.folder(str(tmp_path / "in")), {"store://": str(tmp_path) + "/"},
                                 str(tmp_path / "out"), str(tmp_path / "chk"))
     assert counted.count() == 6
+
+
+def test_line_lengths_match_sorted_lines(spark, sf001):
+    lengths = {}
+    for r in ts.text_lines(ts.table(spark, sf001, "text_objects")).collect():
+        lengths.setdefault(r.path, []).append(len(r.text))
+    for r in ts.text_line_length_profile(spark, sf001).collect():
+        n = sorted(lengths.pop(r.path, []))
+        if not n:
+            assert tuple(r)[1:] == (0,) + (None,) * 6
+            continue
+        quartiles = [n[-(-len(n) * k // 4) - 1] for k in (1, 2, 3)]
+        assert tuple(r)[1:7] == (len(n), n[0], *quartiles, n[-1])
+        assert abs(r.mean_length - sum(n) / len(n)) < 1e-9
+    assert not lengths
