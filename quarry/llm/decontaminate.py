@@ -76,7 +76,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     """(doc, position, item_id, exact): matched words of all exact and proximity matches.
 
     ``position`` counts words, from 0 or 1. Null and empty texts and items match nothing.
-    Repeated items count once. Other columns are ignored.
+    Repeated items and repeated documents count once. Other columns are ignored.
     """
     # Terms are compared as text once, when the index is built, and are numbers from then on.
     words = item_terms(items, item_col, item_text_col)
@@ -93,9 +93,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
         "doc", "item", "item_id", "shift", "place", "n_terms", "term",
         (F.col("shift") + F.col("place")).alias("position"))
     line = Window.partitionBy("doc", "item", "shift").orderBy("place")
+    # A document given in several equal rows has every posting several times.
+    repeated = F.coalesce(F.lag("place").over(line) == F.col("place"), F.lit(False))
     ahead, behind = line.rangeBetween(0, PHRASE_WORDS - 1), line.rangeBetween(1 - PHRASE_WORDS, 0)
     phrase = F.least("n_terms", F.lit(PHRASE_WORDS))
     return (expected.join(postings.join(aligned, "doc", "left_semi"), ["doc", "position", "term"])
+            .withColumn("repeated", repeated).where("NOT repeated")
             .withColumn("in_place", F.count("*").over(ahead))
             .withColumn("exact", F.max(F.col("in_place") == phrase).over(behind))
             .withColumn("near", F.max(F.col("in_place") >= F.least(phrase, F.lit(NEAR_WORDS))).over(behind))

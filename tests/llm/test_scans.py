@@ -33,6 +33,16 @@ def test_passages_of_test_items(spark):
                    4: (0, 0, 0, False), 5: (2, 0, 0, False)}
 
 
+def test_repeated_rows_of_a_document_match_once(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    half = " ".join(words[:5] + ["x"] * 5)
+    docs = documents(spark, [" ".join(words), half])
+    got = contamination(docs.unionByName(docs), items).collect()
+    assert sorted((r.doc_id, r.n_hit, r.contaminated, r.n_near) for r in got) == [
+        (0, 10, True, 1), (0, 10, True, 1), (1, 0, False, 0), (1, 0, False, 0)]
+
+
 def test_licence_notices(spark):
     docs = documents(spark, ["word " * 40 + "Released under the MIT License." + " more" * 30,
                              "licensed under the apache license version 2.0", None, "", "the MIT License"])
