@@ -2,11 +2,12 @@
 
 The index holds one posting (term, document, position) for every occurrence of a term that
 any test item uses; other terms can never take part in a match. A phrase is ten consecutive
-words of an item, or a whole shorter item. For each phrase the two terms that are rarest in
+words of an item, or a whole shorter item. For each phrase the four terms that are rarest in
 the documents are looked up first. Their postings, shifted by each term's place in the item,
-give alignments of item and document; where both lists meet, the postings of the item's other
-terms are intersected at the shifted positions. Phrases whose words all line up are exact matches; phrases with at
-least eight of ten words in place are reported as proximity matches.
+give alignments of item and document; where two lists meet, the postings of the item's other
+terms are intersected at the shifted positions. Phrases whose words all line up are exact
+matches; phrases with at least eight of ten words in place are reported as proximity matches.
+As those lack two words at most, two of any four of their words are in place.
 """
 
 from __future__ import annotations
@@ -55,9 +56,10 @@ def index_terms(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -
 
 
 def rarest_terms(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """(item, place, term, needed) of the two rarest terms of every phrase the documents could hold.
+    """(item, place, term, needed) of the rarest terms of every phrase the documents could hold.
 
-    ``needed`` is 2, or 1 for an item of one word.
+    These are two terms more than a match may lack, so ``needed`` of them are in place in every
+    match: 2, or 1 for an item of one word.
     """
     seen = postings.groupBy("term").agg(F.count("*").alias("postings"))
     phrase = Window.partitionBy("item").orderBy("place").rowsBetween(0, PHRASE_WORDS - 1)
@@ -65,9 +67,10 @@ def rarest_terms(items: DataFrame, postings: DataFrame) -> DataFrame:
     ranked = items.join(seen, "term", "left").select(
         "item", "place", "n_terms", F.sort_array(F.collect_list(term).over(phrase)).alias("terms"))
     starts = F.col("place") <= F.greatest(F.col("n_terms") - PHRASE_WORDS, F.lit(0))
-    return (ranked.where(starts & (F.col("terms")[0]["postings"] > 0))
+    lacking = F.least("n_terms", F.lit(PHRASE_WORDS)) - F.least("n_terms", F.lit(NEAR_WORDS))
+    return (ranked.where(starts & (F.col("terms")[lacking]["postings"] > 0))
             .select("item", F.least("n_terms", F.lit(2)).alias("needed"),
-                    F.explode(F.slice("terms", 1, 2)).alias("t"))
+                    F.explode(F.slice("terms", F.lit(1), lacking + 2)).alias("t"))
             .select("item", "t.place", "t.term", "needed").distinct())
 
 

@@ -43,6 +43,16 @@ def test_repeated_rows_of_a_document_match_once(spark):
         (0, 10, True, 1), (0, 10, True, 1), (1, 0, False, 0), (1, 0, False, 0)]
 
 
+def test_passages_with_changed_rare_words_are_near(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    # The two rarest words of the item, "one" and "two", occur in no document.
+    docs = documents(spark, [" ".join(["x", "y", *words[2:]]), " ".join(["x", "y", "z", *words[3:]]),
+                             *[" ".join(words[4:])] * 3])
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in contamination(docs, items).collect()}
+    assert got == {0: (0, 1), 1: (0, 0), 2: (0, 0), 3: (0, 0), 4: (0, 0)}
+
+
 def test_licence_notices(spark):
     docs = documents(spark, ["word " * 40 + "Released under the MIT License." + " more" * 30,
                              "licensed under the apache license version 2.0", None, "", "the MIT License"])
