@@ -14,6 +14,11 @@ class. Buckets that still hold several classes go into further rounds, in which
 compared with up to eight new hubs of other classes, until a round links nothing more. So a
 round costs a bounded number of comparisons per member, however large its bucket.
 
+Documents of buckets that then still hold several classes are joined by their rarest
+shingles. With all shingles in one order, rarest first, two similar documents share one
+within the first fifth of the larger and the first ninth of the smaller, so no pair is lost.
+Pages of one template differ in more than that, so what they all share is not joined.
+
 A comparison first counts the slots in which short sketches of the signatures differ. Only
 pairs that could be similar by that count go on to the exact multiset overlap, which needs
 the shingles of both texts. Of pairs with a similarity of 0.8, this sets aside about one in
@@ -41,6 +46,7 @@ SHINGLE_WORDS = 5
 LATER_HUBS = 8
 SKETCH_BITS = 4
 MOST_DIFFERING = 26  # slots of 64; 12 are expected at a similarity of 0.8
+COMMON_MARKS = 500_000  # shingles whose frequency is known when they are ordered
 
 _U = np.uint64
 _KEY_BITS = 44
@@ -176,6 +182,91 @@ def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                               names=["id", "hub", "similarity"])
 
 
+def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks that occur more than once in a batch, with their counts."""
+    for batch in batches:
+        held = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(0)]
+        mark, n = np.unique(np.concatenate([np.zeros(0, np.int32), *held]), return_counts=True)
+        yield pa.record_batch([pa.array(mark[n > 1]), pa.array(n[n > 1].astype(np.int64))], names=["mark", "n"])
+
+
+def _common_marks(marks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common marks, sorted, and about how often each occurs."""
+    counted = stored(marks.select("marks").mapInArrow(_repeated_batches, "mark int, n long")
+                     .groupBy("mark").agg(F.sum("n").alias("n")), "common")
+    sizes = sorted(((r.n, r.marks) for r in counted.groupBy("n").agg(F.count("*").alias("marks")).collect()),
+                   reverse=True)
+    total, least = 0, np.iinfo(np.int64).max
+    for n, held in sizes:
+        total += held
+        if total > COMMON_MARKS:
+            break
+        least = n
+    common = counted.where(F.col("n") >= int(least)).toArrow()
+    mark, n = (common.column(c).to_numpy() for c in ("mark", "n"))
+    order = np.argsort(mark)
+    return mark[order], n[order]
+
+
+def _rarest_marks(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(id, class, size, place, mark): the rarest marks of each document that a similar one may share."""
+    known, counts = np.r_[common[0], np.int32(0)], np.r_[common[1], 0]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, sizes = [np.zeros(0, np.int32)], []
+            for x in batch.column(2):
+                mark = np.frombuffer(x.as_buffer(), np.int32)
+                at = np.searchsorted(known[:-1], mark)
+                often = np.where(known[at] == mark, counts[at], 0)
+                kept = len(mark) - int(np.ceil(SIMILARITY * len(mark) - 1e-6)) + 1
+                first.append(mark[np.lexsort((mark, often))[:kept]])
+                sizes.append(len(mark))
+            held = np.array([len(m) for m in first[1:]], np.int64)
+            row = np.repeat(np.arange(len(held)), held)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)
+            yield pa.record_batch([
+                batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                pa.array(np.array(sizes, np.int32)[row]), pa.array(place.astype(np.int32)),
+                pa.array(np.concatenate(first))], names=["id", "class", "size", "place", "mark"])
+
+    return documents.select("id", "class", "marks").mapInArrow(
+        rarest, "id long, class long, size int, place int, mark int")
+
+
+def _remaining_pairs(mixed: DataFrame, marks: DataFrame) -> DataFrame:
+    """(id, hub) of all documents of two classes that may be similar, by their rarest shingles."""
+    documents = stored(mixed.select("id", "class", "sketch").dropDuplicates(["id"]), "remaining")
+    held = marks.join(documents.select("id", "class"), "id")
+    rare = stored(_rarest_marks(held, _common_marks(held)), "rarest")
+    several = (rare.groupBy("mark").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+               .where("a != b").select("mark"))
+    rare = stored(rare.join(several, "mark", "left_semi"), "rarest")
+    # Similar documents share at least this part of the sum of their sizes.
+    part = SIMILARITY / (1 + SIMILARITY)
+    small = (rare.where(F.col("size") - F.col("place") >= 2 * part * F.col("size") - 1e-6)
+             .select("mark", *[F.col(c).alias(f"small_{c}") for c in ("id", "class", "size", "place")]))
+    # The first mark that two documents share leaves room for all others they must share.
+    room = F.least(F.col("size") - F.col("place"), F.col("small_size") - F.col("small_place"))
+    pairs = (rare.join(small, (rare["mark"] == small["mark"]) & (F.col("class") != F.col("small_class"))
+                       & (F.struct("size", "id") > F.struct(F.col("small_size").alias("size"),
+                                                            F.col("small_id").alias("id")))
+                       & (room >= part * (F.col("size") + F.col("small_size")) - 1e-6))
+             .select(F.greatest("id", "small_id").alias("id"), F.least("id", "small_id").alias("hub")).distinct())
+    return (pairs.join(documents.select("id", "sketch"), "id")
+            .join(documents.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+            .where(_differing("sketch", "hub_sketch") <= MOST_DIFFERING).select("id", "hub"))
+
+
+def _similarities(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """(id, hub, similarity) of pairs of documents, as a stored table."""
+    return stored(
+        pairs.join(marks.withColumnRenamed("marks", "a"), "id")
+        .join(marks.select(F.col("id").alias("hub"), F.col("marks").alias("b")), "hub")
+        .select("id", "hub", "a", "b")
+        .mapInArrow(_overlap_batches, "id long, hub long, similarity double"), "compared")
+
+
 def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
     """(id, hub) of members and hubs of their buckets that may be similar and are of two classes."""
     # All buckets rank documents alike, so buckets of the same members choose the same hubs.
@@ -192,20 +283,18 @@ def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
 
 
 def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """(node, root) of all documents linked by comparisons with the hubs of their buckets."""
+    """(node, root) of all documents linked by similarities to others of their buckets."""
     compared = members.sparkSession.createDataFrame([], "id long, hub long, similarity double")
-    mixed, roots, turn = members.withColumn("class", F.col("id")), None, 0
+    mixed, turn = members.withColumn("class", F.col("id")), 0
     while True:
         pairs = _hub_pairs(mixed, turn).join(compared, ["id", "hub"], "left_anti")
-        latest = stored(
-            pairs.join(marks.withColumnRenamed("marks", "a"), "id")
-            .join(marks.select(F.col("id").alias("hub"), F.col("marks").alias("b")), "hub")
-            .select("id", "hub", "a", "b")
-            .mapInArrow(_overlap_batches, "id long, hub long, similarity double"), "compared")
+        latest = _similarities(pairs, marks)
         compared = compared.unionByName(latest)
         links = compared.where(F.col("similarity") >= SIMILARITY)
         if latest.where(F.col("similarity") >= SIMILARITY).isEmpty():
-            return roots if roots is not None else components(links, "id", "hub")
+            rest = _remaining_pairs(mixed, marks).join(compared, ["id", "hub"], "left_anti")
+            return components(links.unionByName(
+                _similarities(rest, marks).where(F.col("similarity") >= SIMILARITY)), "id", "hub")
         roots = stored(components(links, "id", "hub"), "roots")
         classed = (members.join(roots, F.col("id") == F.col("node"), "left")
                    .select("key", "id", "sketch", F.coalesce("root", "id").alias("class")))

@@ -69,6 +69,19 @@ def test_near_copies_match_brute_force(spark):
     assert drop_near_copies(docs).count() == len(set(root)) + 4
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Pages have a similarity of 0.75 to each other, and every fourth page 0.82 to the next.
+    template, pages = sentence(1, 129), []
+    for i in range(800):
+        own = [f"own{i}x{j}" for j in range(21)]
+        if i % 4 == 1:
+            own[:7] = pages[-1][129:136]
+        pages.append(template + own)
+    assert similarity(pages[0], pages[1]) >= 0.8 > similarity(pages[1], pages[2])
+    got = {r.doc_id: r.class_id for r in near_copies(rows(spark, [" ".join(p) for p in pages])).collect()}
+    assert got == {i: i - (i % 4 == 1) for i in range(800)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (None, 3)]
     got = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
