@@ -10,6 +10,7 @@ document by its whole text.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
-from quarry.llm.textbytes import TextSlice, Words, mix, text_slices, words_of
+from quarry.llm.textbytes import IS_WORD, TextSlice, Words, mix, text_slices, words_of
 from quarry.session import table
 
 BUCKETS = 2048
@@ -28,11 +29,19 @@ SAMPLE_ROWS = 6000
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"!#$%&*+/<=>@[\\]^_`{|}~", np.uint8))
 _CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _SMALL = (np.arange(256) >= 97) & (np.arange(256) <= 122)
+# What a character is: part of no word, a letter, a mark on a letter, or a letter of a script
+# that sets no spaces between words (the last entry stands for all rarer Chinese characters).
+_APART, _LETTER, _MARK, _UNSPACED = range(4)
+_CHARACTERS = np.array([{"L": _LETTER, "N": _LETTER, "M": _MARK}.get(unicodedata.category(chr(c))[0], _APART)
+                        for c in range(0x20000)] + [_UNSPACED], np.uint8)
+for _low, _high in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+                    (0x3400, 0x9FFF), (0xF900, 0xFAFF)):
+    _CHARACTERS[_low:_high + 1][_CHARACTERS[_low:_high + 1] == _LETTER] = _UNSPACED
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 # Share at which each labeller calls a text poor; below it, the labeller has no opinion.
 LABELLERS = {
-    "capitals": 0.5,       # ASCII letters that are capitals
+    "capitals": 0.5,       # letters that are ASCII capitals
     "symbols": 0.15,       # symbols per word
     "repeats": 0.2,        # words equal to one of the two words before
     "monotony": 0.5,       # words taken by the most common 1/16 of hash space
@@ -45,6 +54,32 @@ PLAIN, ODD = 0.4, 0.5
 N_LABELLERS = len(LABELLERS) + 1
 
 
+def _split_words(part: TextSlice) -> tuple[TextSlice, Words, np.ndarray]:
+    """The slice with spaces for non-ASCII punctuation, its words, and their lengths in letters.
+
+    Words of scripts without spaces between words have length 0.
+    """
+    data = part.data
+    lead = np.flatnonzero(data >= 0xC0)
+    one, two, three, four = (np.append(data, np.zeros(3, np.uint8))[lead + i].astype(np.int64) for i in range(4))
+    two, three, four = two & 63, three & 63, four & 63
+    code = np.where(one < 0xE0, (one & 31) << 6 | two, np.where(
+        one < 0xF0, (one & 15) << 12 | two << 6 | three, (one & 7) << 18 | two << 12 | three << 6 | four))
+    kind = _CHARACTERS[np.minimum(code, len(_CHARACTERS) - 1)]
+    apart, size = lead[kind == _APART], 2 + (one >= 0xE0) + (one >= 0xF0)
+    data = data.copy()
+    for i in range(4):
+        data[apart[size[kind == _APART] > i] + i] = 32
+    part = TextSlice(part.first_row, data, part.bounds)
+    words = words_of(part)
+    letters, unspaced = IS_WORD[data] & (data < 128), np.zeros(len(data), bool)
+    letters[lead[kind == _LETTER]] = True
+    unspaced[lead[kind == _UNSPACED]] = True
+    letters, unspaced = (np.r_[0, np.cumsum(x)] for x in (letters, unspaced))
+    spaced = unspaced[words.end] == unspaced[words.start]
+    return part, words, np.where(spaced, letters[words.end] - letters[words.start], 0)
+
+
 def _per_row(flags: np.ndarray, part: TextSlice) -> np.ndarray:
     sums = np.r_[0, np.cumsum(flags, dtype=np.int64)]
     return np.diff(sums[part.bounds])
@@ -67,27 +102,28 @@ def _repeated(words: Words) -> np.ndarray:
     return again
 
 
-def measures(part: TextSlice, words: Words) -> np.ndarray:
+def measures(part: TextSlice, words: Words, lengths: np.ndarray) -> np.ndarray:
     """One row per text, one column per labeller."""
     n = np.maximum(words.per_row, 1)
-    letters = np.maximum(_per_row((_CAPITAL | _SMALL)[part.data], part), 1)
+    letters = np.maximum(_per_row((_CAPITAL | _SMALL)[part.data] | (part.data >= 0xC0), part), 1)
 
     def share(flags: np.ndarray) -> np.ndarray:
         return np.bincount(words.row, weights=flags, minlength=part.rows) / n
 
     sixteenth = words.row * 16 + (words.hash >> np.uint64(60)).astype(np.int64)
     common = np.bincount(sixteenth, minlength=part.rows * 16).reshape(-1, 16).max(axis=1)
+    measured = np.maximum(np.bincount(words.row, weights=lengths > 0, minlength=part.rows), 1)
     return np.column_stack([
         _per_row(_CAPITAL[part.data], part) / letters,
         _per_row(_SYMBOLS[part.data], part) / n,
         share(_repeated(words)), common / n, share(_SYMBOLS[_behind(part, words)]),
-        share(words.end - words.start) / 16])
+        np.bincount(words.row, weights=lengths, minlength=part.rows) / measured / 16])
 
 
-def votes(part: TextSlice, words: Words) -> np.ndarray:
+def votes(part: TextSlice, words: Words, lengths: np.ndarray) -> np.ndarray:
     """Votes per text and labeller: 0 poor, 1 good, 2 no opinion (also for under 8 words)."""
-    values = measures(part, words) / np.array(list(LABELLERS.values()))
-    # Mean word length and monotony are well above zero in any text.
+    values = measures(part, words, lengths) / np.array(list(LABELLERS.values()))
+    # Mean word length, where known, and monotony are well above zero in any text.
     steady = np.array([name in ("monotony", "unbroken") for name in LABELLERS])
     worst = np.where(steady, values - 0.5, values).max(axis=1)
     overall = np.where(worst < PLAIN, 1, np.where(worst > ODD, 0, 2))
@@ -96,7 +132,7 @@ def votes(part: TextSlice, words: Words) -> np.ndarray:
     return cast
 
 
-def hashed_words(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(part: TextSlice, words: Words, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, bucket) of two features per word: the word itself, and its form.
 
     The form is whether the word is in capitals or repeats a recent word and the symbol behind
@@ -105,7 +141,7 @@ def hashed_words(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]
     capital = _CAPITAL[part.data[words.start]] & _CAPITAL[part.data[words.end - 1]]
     behind = _behind(part, words)
     behind = np.where(_SYMBOLS[behind], behind, 0).astype(np.uint64)
-    length = np.minimum(words.end - words.start, 20).astype(np.uint64)
+    length = np.minimum(lengths, 20).astype(np.uint64)
     form = ((behind << np.uint64(8)) | (capital.astype(np.uint64) << np.uint64(1))
             | _repeated(words).astype(np.uint64))
     form = np.where(form == 0, length << np.uint64(2), form)
@@ -116,7 +152,8 @@ def hashed_words(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]
 def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            cast = votes(part, words_of(part))
+            part, words, lengths = _split_words(part)
+            cast = votes(part, words, lengths)
             pattern = cast @ (3 ** np.arange(cast.shape[1]))
             yield pa.record_batch([batch.column(0).slice(part.first_row, part.rows),
                                    pa.array(pattern.astype(np.int64))], names=["id", "pattern"])
@@ -125,8 +162,8 @@ def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            words = words_of(part)
-            row, bucket = hashed_words(part, words)
+            part, words, lengths = _split_words(part)
+            row, bucket = hashed_words(part, words, lengths)
             cells, counts = np.unique(row * BUCKETS + bucket.astype(np.int64), return_counts=True)
             bounds = np.searchsorted(cells, np.arange(part.rows + 1) * BUCKETS).astype(np.int32)
             shares = (counts / np.maximum(words.per_row, 1)[cells // BUCKETS]).astype(np.float32)
@@ -218,8 +255,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                words = words_of(part)
-                row, bucket = hashed_words(part, words)
+                part, words, lengths = _split_words(part)
+                row, bucket = hashed_words(part, words, lengths)
                 total = np.bincount(row, weights=weights[bucket], minlength=part.rows)
                 margin = total / np.maximum(words.per_row, 1) + weights[-1]
                 scores = np.where(words.per_row > 0, 1 / (1 + np.exp(-np.clip(margin, -500, 500))), 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from quarry.llm.language import fit_languages, predict_languages
 from quarry.llm.licences import licence_matches, notices
 from quarry.llm.pieces import decode, encode, load_pieces, model_path
 from quarry.llm.private_data import personal_data, personal_data_report
-from quarry.llm.quality import fit_quality, score_quality
+from quarry.llm.quality import _split_words, fit_quality, score_quality, votes
 from quarry.llm.revisits import canonical_url, resolve_revisits
+from quarry.llm.textbytes import text_slices
 
 
 def documents(spark, texts):
@@ -116,6 +118,18 @@ def test_quality_agrees_with_labels(spark, sf001):
     assert right > 0.95
 
 
+def test_clean_texts_of_other_scripts_are_kept(spark, sf001):
+    clean = ["भारत एक विशाल देश है। यहाँ अनेक भाषाएँ बोली जाती हैं और लोग मिलकर त्योहार मनाते हैं।",
+             "தமிழ்நாட்டில் பல பழமையான கோயில்கள் உள்ளன. மக்கள் அங்கே ஆண்டுதோறும் திருவிழாக்களை மகிழ்ச்சியுடன் கொண்டாடுகிறார்கள்.",
+             "今天天气很好，我们去公园散步。孩子们在草地上玩耍，老人们坐在树下聊天。中午我们吃了面条，下午去图书馆看书，晚上回家休息。",
+             "วันนี้อากาศดีมาก เราไปเดินเล่นที่สวน เด็กๆเล่นกันบนสนามหญ้า ผู้ใหญ่นั่งคุยกันใต้ต้นไม้ ตอนเที่ยงเรากินก๋วยเตี๋ยว ตอนบ่ายไปห้องสมุด ตอนเย็นกลับบ้าน แล้วพักผ่อน"]
+    cast = [votes(*_split_words(part)) for part in text_slices(pa.array(clean))]
+    assert (cast[0] != 0).all()
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    own = documents(spark, clean).select((-1 - F.col("doc_id")).alias("doc_id"), "text")
+    assert score_quality(own, fit_quality(docs.unionByName(own))).where("kept").count() == len(clean)
+
+
 @pytest.mark.parametrize("text", [None, "", "..."])
 def test_texts_without_words_score_zero(spark, text):
     docs = documents(spark, [text])
