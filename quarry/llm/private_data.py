@@ -111,8 +111,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn("after", F.min(F.when(base, F.col("start"))).over(
                  line.rowsBetween(1, Window.unboundedFollowing)))
              .where(base | ((F.coalesce("before", F.lit(0)) <= F.col("start"))
-                            & (F.coalesce("after", F.col("end")) >= F.col("end"))
-                            & (F.length("value") >= 6))).drop("before", "after"))
+                            & (F.coalesce("after", F.col("end")) >= F.col("end")))).drop("before", "after"))
     apart = stored(apart, "values")
     news = apart.where(~base).join(trusted_values(apart), "value", "left_semi")
     columns = ["doc", "kind", "start", "end", "value"]

@@ -73,6 +73,14 @@ def test_personal_data(spark):
     assert personal_data_report(docs).where("doc_id = 22 AND spans = ''").count() == 1
 
 
+def test_short_personal_values_in_a_trusted_context(spark):
+    # Made-up addresses and staff numbers.
+    docs = documents(spark, [*[f"contact person{i}@example.com today" for i in range(20)],
+                             "contact A-771 today", "contact 4821 today", "page 12 of it"])
+    found = {(r.doc, r.kind, r.value) for r in personal_data(docs).collect() if r.doc >= 20}
+    assert found == {(20, "context", "A-771"), (21, "context", "4821")}
+
+
 def test_languages_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
