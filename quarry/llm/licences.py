@@ -1,9 +1,9 @@
 """Licence notices in documents, retrieved by MinHash over short windows and then verified.
 
 Texts and notices are cut into overlapping windows of four shingles (a shingle is five
-words). A window's bands are the smallest hashes of its shingles in eight orders. A notice
-of a single shingle lies in two windows of a text, so with a similarity of a quarter each it
-shares a band with a chance of 99 %; longer notices fill whole windows and are all but
+words). A window's bands are the smallest hashes of its shingles in twelve orders. A notice
+of a single shingle lies in two windows of a text that overlap by half, so it is the smallest
+in one of them in a third of the orders and shares a band with a chance of 99 %; longer notices fill whole windows and are all but
 certain to. Retrieved notices are verified by the exact share of their shingles that the
 document contains. All steps are DataFrame functions.
 """
@@ -22,8 +22,7 @@ from quarry.session import table
 SHINGLE_WORDS = 5
 WINDOW, STEP = 4, 2
 CONTAINED = 0.8
-# Any fixed numbers with well-mixed bits serve: each gives one order of the shingle hashes.
-ORDERS = [i * 0x9E3779B97F4A7C15 % (1 << 63) for i in range(1, 9)]
+ORDERS = range(1, 13)  # each number gives an order of its own
 
 # Common short notices of licences.
 NOTICES = {
@@ -54,7 +53,7 @@ def with_shingles(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _reorder(order: int) -> Callable[[Column], Column]:
-    return lambda shingle: shingle.bitwiseXOR(F.lit(order))
+    return lambda shingle: F.xxhash64(shingle, F.lit(order))
 
 
 def with_bands(df: DataFrame, id_col: str, step: int) -> DataFrame:

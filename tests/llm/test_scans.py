@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -62,6 +63,15 @@ def test_licence_notices(spark):
     assert got == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_short_notices_are_found_in_any_context(spark):
+    draw = random.Random(5)
+    words = [["".join(draw.choices("abcdefgh", k=6)) for _ in range(45)] for _ in range(300)]
+    known = spark.createDataFrame([(str(i), " ".join(w[20:25])) for i, w in enumerate(words)],
+                                  "licence string, text string")
+    found = licence_matches(documents(spark, [" ".join(w) for w in words]), known).collect()
+    assert all(r.licence == str(r.doc_id) for r in found) and len(found) >= 290
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; staff numbers have no known format but a telling context.
     known = [f"contact person{i}@example.com today" for i in range(20)]
