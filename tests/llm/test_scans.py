@@ -63,6 +63,13 @@ def test_licence_notices(spark):
     assert got == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_texts_and_headers_of_licences(spark):
+    texts = [(licence, text) for licence, text in notices(spark).collect() if len(text) > 150]
+    found = licence_matches(documents(spark, [f"a b c {text} d e f" for _, text in texts]), notices(spark)).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, licence) for i, (licence, _) in enumerate(texts)}
+    assert {"MIT", "ISC", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "GPL-2.0"} <= {r.licence for r in found}
+
+
 def test_short_notices_are_found_in_any_context(spark):
     draw = random.Random(5)
     words = [["".join(draw.choices("abcdefgh", k=6)) for _ in range(45)] for _ in range(300)]
