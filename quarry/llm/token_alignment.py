@@ -2,9 +2,10 @@
 
 Texts are encoded by a byte-level merge vocabulary (A) and by a SentencePiece model (B). Both
 token sequences spell the same bytes, so the byte offsets at which tokens end line them up.
-In each task, Arrow flattens the token lists of a slice of documents, adds up token lengths
-to offsets and joins both sides on them; a token of A and one of B are linked where their
-bytes overlap. Links are counted by id pair in each batch, and Spark adds up the counts.
+In each task, a slice of documents is cut into words that no token crosses. Arrow flattens the
+token lists of the distinct words, adds up token lengths to offsets and joins both sides on
+them; a token of A and one of B are linked where their bytes overlap. Links are counted by id
+pair in each batch, and Spark adds up the counts.
 
 How often a pair is linked in the whole corpus comes back to the documents in two ways: the
 most common pairs, a fixed number, go to every task; all others are joined by key.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
-from quarry.llm.textbytes import text_slices
+from quarry.llm.textbytes import TextSlice, strings_of, text_slices
 from quarry.session import table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -75,25 +76,44 @@ def load_pieces(model: bytes) -> tuple:
     return (lambda texts: pieces.encode(texts, num_threads=1)), pa.array(tokens, pa.binary())
 
 
+def _units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text with a space before it, and where its units start: (data, starts, texts' bounds).
+
+    A unit begins at a space behind a visible character. No token holds such a space behind
+    another character, and none is cut differently for what stands there, so units can be encoded
+    one by one. Behind characters that share a lead byte with white space, a unit goes on.
+    """
+    filled = np.diff(part.bounds) > 0
+    data = np.insert(part.data, part.bounds[:-1][filled], 32)
+    bounds = part.bounds + np.r_[0, np.cumsum(filled)]
+    before = np.r_[np.zeros(3, np.uint8), data]
+    one, two, three = before[2:-1], before[1:-2], before[:-3]
+    starts = (data == 32) & (one > 32) & ((one < 128) | ((two != 0xC2) & ((three < 0xE1) | (three > 0xE3))))
+    starts[bounds[1:][filled] - 1] = False  # a last space is no unit: with nothing behind it, it gets no piece
+    starts[bounds[:-1][filled]] = True
+    return data, np.flatnonzero(starts), bounds
+
+
 def _token_lists(encoded: list[list[int]]) -> pa.ListArray:
     bounds = np.cumsum([0, *map(len, encoded)])
     flat = np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1])
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
 
 
-def _spelled(lists: pa.ListArray, tokens: pa.Array) -> list[bytes]:
+def _spelled(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The joined token bytes of each list."""
-    data = tokens.take(lists.values)
-    ends = np.r_[0, np.cumsum(pc.binary_length(data).to_numpy(), dtype=np.int64)][lists.offsets.to_numpy()]
-    _, _, values = data.buffers()
-    return [values[s:e] if values else b"" for s, e in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), b"")
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][bounds])
 
 
 @dataclass
 class Alignment:
-    """Links of several documents in text order: document, both token ids, and which tokens end there."""
+    """Links in the order of the bytes they cover: unit, both token ids, and which tokens end there."""
 
-    doc: np.ndarray
+    unit: np.ndarray
     a: np.ndarray
     b: np.ndarray
     a_ends: np.ndarray
@@ -103,81 +123,93 @@ class Alignment:
 def aligned(a: pa.ListArray, b: pa.ListArray, a_tokens: pa.Array, b_tokens: pa.Array) -> Alignment:
     """Link the tokens of lists that spell the same bytes row by row.
 
-    The documents of a slice follow each other, so one running sum of token lengths names the
-    document and the offset in it.
+    Rows follow each other, so one running sum of token lengths names the row and the offset in it.
     """
     sides = []
     for name, lists, tokens in (("a", a, a_tokens), ("b", b, b_tokens)):
         ids = pc.list_flatten(lists)
         ends = pc.cumulative_sum(pc.cast(pc.binary_length(tokens), pa.int64()).take(ids))
         sides.append(pa.table({"end": ends, name: ids} | (
-            {"doc": pc.cast(pc.list_parent_indices(lists), pa.int32())} if name == "a" else {})))
+            {"unit": pc.cast(pc.list_parent_indices(lists), pa.int32())} if name == "a" else {})))
     links = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False).sort_by("end")
     ends = [pc.is_valid(links[c]).to_numpy() for c in ("a", "b")]
     # A token that does not end here ends at the next offset of its own side.
-    doc, a_ids, b_ids = (pc.fill_null_backward(links[c]).to_numpy() for c in ("doc", "a", "b"))
-    return Alignment(doc, a_ids, b_ids, *ends)
+    return Alignment(*[pc.fill_null_backward(links[c]).to_numpy() for c in ("unit", "a", "b")], *ends)
 
 
-def group_digests(links: Alignment, n_docs: int) -> list[str]:
-    """SHA-256 of ``a1,a2|b1;a3|b2,b3`` for each document: groups end where tokens of both sides do."""
+def group_texts(links: Alignment, n_units: int) -> pa.Array:
+    """``a1,a2|b1;a3|b2,b3;`` for each unit: groups end where tokens of both sides do."""
     closes = links.a_ends & links.b_ends
     group = np.cumsum(closes) - closes
-    last = np.flatnonzero(closes)
-    texts, places = [], []
-    n_a, n_b = (np.bincount(group[ends], minlength=len(last)) for ends in (links.a_ends, links.b_ends))
+    n_a, n_b = (np.bincount(group[ends], minlength=int(closes.sum())) for ends in (links.a_ends, links.b_ends))
+    size = int(n_a.sum() + n_b.sum())
+    ids, marks, units = np.empty(size, np.int64), np.empty(size, np.uint8), np.empty(size, np.int32)
     # In every group, the tokens of A stand before those of B.
-    for ids, ends, others, mark in ((links.a, links.a_ends, np.cumsum(n_b) - n_b, b"|"),
-                                    (links.b, links.b_ends, np.cumsum(n_a), b";")):
+    for own, ends, others, mark in ((links.a, links.a_ends, np.cumsum(n_b) - n_b, "|"),
+                                    (links.b, links.b_ends, np.cumsum(n_a), ";")):
         of = group[ends]
-        places.append(np.arange(len(of)) + others[of])
-        final = np.r_[of[1:] != of[:-1], np.ones(min(len(of), 1), bool)]
-        texts.append((ids[ends], np.where(final, ord(mark), ord(","))))
-    size = sum(map(len, places))
-    ids, marks, docs = np.empty(size, np.int64), np.empty(size, np.uint8), np.empty(size, np.int32)
-    for place, (own, mark), ends in zip(places, texts, (links.a_ends, links.b_ends)):
-        ids[place], marks[place], docs[place] = own, mark, links.doc[ends]
-    width = len(str(ids.max(initial=0)))
+        place = np.arange(len(of)) + others[of]
+        ids[place], units[place] = own[ends], links.unit[ends]
+        marks[place] = np.where(np.r_[of[1:] != of[:-1], True], ord(mark), ord(","))
+    width = len(str(ids.max()))
     powers = 10 ** np.arange(width - 1, -1, -1)
-    rows = np.empty((size, width + 1), np.uint8)
-    rows[:, :-1] = ids[:, None] // powers % 10 + ord("0")
-    rows[:, -1] = marks
+    rows = np.column_stack([ids[:, None] // powers % 10 + ord("0"), marks]).astype(np.uint8)
     shown = np.ones(rows.shape, bool)
     shown[:, :-2] = ids[:, None] >= powers[:-1]
-    bounds = np.r_[0, np.cumsum(shown.sum(axis=1))][np.searchsorted(docs, np.arange(n_docs + 1))]
-    data = memoryview(rows[shown])
-    return [hashlib.sha256(data[s:e - 1]).hexdigest() for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    ends = np.r_[0, np.cumsum(shown.sum(axis=1))]
+    return strings_of(rows[shown], ends[np.searchsorted(units, np.arange(n_units + 1))])
 
 
-def _slice_rows(texts: list[str | None], byte_model: bytes, piece_model: bytes) -> dict[str, pa.Array]:
-    """Counts, digest, and distinct id pairs with their number of links, for each text."""
+def _slice_rows(part: TextSlice, byte_model: bytes, piece_model: bytes) -> dict[str, pa.Array]:
+    """Counts, digest, and distinct id pairs with their number of links, for each text.
+
+    Each distinct unit of the slice is encoded and aligned once.
+    """
     (encode_a, a_tokens), (encode_b, b_tokens) = load_merges(byte_model), load_pieces(piece_model)
-    rows = [i for i, t in enumerate(texts) if t]
-    found = [texts[i] for i in rows]
-    a, b = _token_lists(encode_a(found)), _token_lists(encode_b(found))
-    same = [(whole := b" " + t.encode()) == x and whole == y
-            for t, x, y in zip(found, _spelled(a, a_tokens), _spelled(b, b_tokens))]
-    rows, a, b = np.array(rows, np.int64)[same], a.filter(pa.array(same, pa.bool_())), b.filter(pa.array(same, pa.bool_()))
-    out = {c: np.zeros(len(texts), np.int64) for c in _COUNTS}
-    digests, bounds = [""] * len(texts), np.zeros(len(texts) + 1, np.int64)
-    pairs = counts = np.zeros(0, np.int64)
-    if len(rows):
-        links = aligned(a, b, a_tokens, b_tokens)
-        for name, docs in zip(_COUNTS, (links.doc[links.a_ends], links.doc[links.b_ends],
-                                        links.doc[links.a_ends & links.b_ends], links.doc)):
-            out[name][rows] = np.bincount(docs, minlength=len(rows))
-        for row, digest in zip(rows.tolist(), group_digests(links, len(rows))):
-            digests[row] = digest
-        per_doc = pa.table({"doc": links.doc, "pair": links.a.astype(np.int64) << 32 | links.b}).group_by(
-            ["doc", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by([("doc", "ascending"), ("pair", "ascending")])
-        pairs, counts = per_doc["pair"].to_numpy(), per_doc["count_all"].to_numpy()
-        bounds[rows + 1] = np.bincount(per_doc["doc"].to_numpy(), minlength=len(rows))
-        bounds = np.cumsum(bounds)
-    offsets = pa.array(bounds, pa.int32())
-    return {c: pa.array(v) for c, v in out.items()} | {
-        "groups_sha256": pa.array(digests, pa.string()),
-        "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs, pa.int64())),
-        "links": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))}
+    data, starts, text_bounds = _units(part)
+    if not len(starts):
+        return _rows_without_tokens(part.rows)
+    coded = strings_of(data, np.r_[starts, len(data)]).dictionary_encode()
+    words, unit = coded.dictionary, coded.indices.to_numpy()
+    texts = [w[1:] for w in words.to_pylist()]
+    a, b = _token_lists(encode_a(texts)), _token_lists(encode_b(texts))
+    plain = words.cast(pa.binary())
+    same = pc.and_(pc.equal(_spelled(a, a_tokens), plain), pc.equal(_spelled(b, b_tokens), plain))
+
+    # Texts with a unit that a tokenizer does not give back have no tokens.
+    bounds = np.searchsorted(starts, text_bounds)
+    lost = _sums(~same.to_numpy(zero_copy_only=False)[unit], bounds) > 0
+    unit = unit[~np.repeat(lost, np.diff(bounds))]
+    bounds = np.r_[0, np.cumsum(np.where(lost, 0, np.diff(bounds)))]
+    if not len(unit):
+        return _rows_without_tokens(part.rows)
+    kept = np.cumsum(same.to_numpy(zero_copy_only=False)) - 1
+    unit, a, b = kept[unit], a.filter(same), b.filter(same)
+
+    links = aligned(a, b, a_tokens, b_tokens)
+    ends = (links.unit[links.a_ends], links.unit[links.b_ends], links.unit[links.a_ends & links.b_ends], links.unit)
+    out = {name: pa.array(_sums(np.bincount(of, minlength=len(a))[unit], bounds)) for name, of in zip(_COUNTS, ends)}
+    groups = group_texts(links, len(a)).take(pa.array(unit))
+    cuts = np.frombuffer(groups.buffers()[1], np.int32)[bounds].tolist()
+    whole = memoryview(groups.buffers()[2])
+    out["groups_sha256"] = pa.array([hashlib.sha256(whole[s:e - 1]).hexdigest() if e > s else ""
+                                     for s, e in zip(cuts[:-1], cuts[1:])], pa.string())
+    first = np.searchsorted(links.unit, np.arange(len(a) + 1))
+    pairs = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(links.a.astype(np.int64) << 32 | links.b))
+    per_text = pa.table({
+        "text": np.repeat(np.arange(part.rows, dtype=np.int32), out["n_links"].to_numpy()),
+        "pair": pairs.take(pa.array(unit)).flatten()}).group_by(
+            ["text", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by(
+            [("text", "ascending"), ("pair", "ascending")])
+    offsets = pa.array(np.searchsorted(per_text["text"].to_numpy(), np.arange(part.rows + 1)), pa.int32())
+    return out | {name: pa.ListArray.from_arrays(offsets, per_text[column].combine_chunks())
+                  for name, column in (("pairs", "pair"), ("links", "count_all"))}
+
+
+def _rows_without_tokens(n: int) -> dict[str, pa.Array]:
+    empty = pa.array([[]] * n, pa.list_(pa.int64()))
+    return {c: pa.array(np.zeros(n, np.int64)) for c in _COUNTS} | {
+        "groups_sha256": pa.array([""] * n, pa.string()), "pairs": empty, "links": empty}
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +259,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
         for batch in batches:
             for part in text_slices(batch.column(2), SLICE_BYTES):
                 held = batch.slice(part.first_row, part.rows)
-                found = _slice_rows(held.column(2).to_pylist(), *shipped.value)
+                found = _slice_rows(part, *shipped.value)
                 yield pa.record_batch([held.column(0), held.column(1), *found.values()], ["row", "id", *found])
 
     links = stored(texts.mapInArrow(link, head + "pairs array<long>, links array<long>"), "token_links")

@@ -65,7 +65,7 @@ def test_equals_a_plain_alignment(spark, common_pairs):
     units = ["the", " the", "ing", "é", "日本", "😀", " ", "  ", "\n", "\t", "'s", "123", "<|endoftext|>", "</s>",
              "<0x41>", "ﬁ", "é", "　", "\x00", "xyzzy", "Q", ".", "...", " and"]
     texts = ["".join(draw.choices(units, k=draw.randrange(1, 40))) for _ in range(120)]
-    texts += [None, "", " ", "a", "▁", "one ▁ two", "repeated", "repeated", "ab" * 3000]
+    texts += [None, "", " ", "a", "▁", "one ▁ two", "repeated", "repeated", "ab" * 3000, "x ", "x  ", "é y"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)],
                                  "doc_id long, text string, pairs string").repartition(3)
     got = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs, *FILES, common_pairs=common_pairs).collect()}
