@@ -22,9 +22,6 @@ STRIP_EDGES = r"(?U)\A[\s\x1C-\x1F]+|[\s\x1C-\x1F]+\z"
 
 MODES = ("universal", "segments", "unicode")
 
-# Counts of a file that holds no bytes at all.
-EMPTY_FILE_LINES = {"universal": 0, "segments": 1, "unicode": 0}
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

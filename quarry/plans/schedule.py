@@ -6,9 +6,9 @@ is not strictly after the arrival within the day. Kept rows are unchanged except
 times are rewritten zero-padded. Cleaning is a per-row projection and filter: no shuffle.
 
 Arrivals are placed on a service date in UTC and counted per station in 20-minute windows
-sliding every 10 seconds, in batch (pane pre-aggregation, see
-:mod:`quarry.operators.windows`) or as a stream of JSON messages (``F.window`` in update
-mode, every micro-batch stored, current state the latest count per group).
+sliding every 10 seconds, in batch (:mod:`quarry.operators.windows`) or as a stream of JSON
+messages. Both count 10-second panes first; windows are sums of panes. The stream stores the
+windows that each micro-batch changes, and the current state is the latest count per window.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from quarry.operators.windows import sliding_window_counts, tumbling_window_coun
 from quarry.session import scratch_path, table
 from quarry.sources.files import read_csv_strings
 from quarry.sources.messages import Topic, publish, subscribe
-from quarry.streaming.runner import (batch_sink, current_state, read_batches, run_for,
-                                     run_until_done)
+from quarry.streaming.runner import batch_sink, current_state, read_batches, run
 
 MIDNIGHT = "00:00:00"
 SERVICE_DATE = "2025-03-10"
+# Rolling counts cover 20 minutes and slide by 10 seconds.
+PANE_SECONDS, PANES_PER_WINDOW = 10, 120
 
 TIMETABLE_COLUMNS = [
     "train_no", "train_name", "seq", "station_code", "station_name", "arrival_time",
@@ -105,7 +106,23 @@ def arrivals(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
 def rolling_counts(cleaned: DataFrame, service_date: str = SERVICE_DATE) -> DataFrame:
     """Batch 20-minute rolling arrivals per station, sliding every 10 seconds."""
     return sliding_window_counts(arrivals(cleaned, service_date), "arrival_ts",
-                                 ["station_code"], 1200, 10, "count")
+                                 ["station_code"], PANES_PER_WINDOW * PANE_SECONDS, PANE_SECONDS, "count")
+
+
+def _changed_windows(changed: DataFrame, panes: DataFrame) -> DataFrame:
+    """Counts of all windows that hold a changed pane, from the latest count of every pane."""
+    near = changed.groupBy("station_code").agg(F.min("pane").alias("low"), F.max("pane").alias("high"))
+    reach = PANES_PER_WINDOW - 1
+    current = current_state(panes, ["pane", "station_code"]).join(near, "station_code").where(
+        F.col("pane").between(F.col("low") - reach, F.col("high") + reach))
+    touched = F.max(F.col("batch_id") == F.col("now"))
+    return (current.select("station_code", "count", "batch_id", "now",
+                           F.explode(F.sequence(F.col("pane") - reach, "pane")).alias("start"))
+            .groupBy("start", "station_code").agg(F.sum("count").alias("count"), touched.alias("touched"))
+            .where("touched").select(
+                F.timestamp_seconds(F.col("start") * PANE_SECONDS).alias("window_start"),
+                F.timestamp_seconds((F.col("start") + PANES_PER_WINDOW) * PANE_SECONDS).alias("window_end"),
+                "station_code", "count"))
 
 
 def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
@@ -113,30 +130,34 @@ def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
                              trigger: str | None = None,
                              max_files: int | None = 1,
                              watermark: str | None = None) -> DataFrame:
-    """Stream the rolling counts in update mode, storing every micro-batch.
-
-    By default late messages always count (no watermark) and window state is never evicted.
-    A long-running stream passes ``watermark`` (such as ``"30 minutes"``) so windows that
-    ended that long before the latest arrival are dropped from state. Returns the stored
-    batches; the current state is :func:`current_rolling_counts` of them.
+    """Stream the rolling counts, storing the windows that each micro-batch changes.
+
+    The stream's state holds one count per station and 10-second pane. The sink stores the
+    panes that changed (in ``panes`` beside the windows) and adds up the windows around them.
+    By default late messages always count (no watermark) and panes are never evicted. A
+    long-running stream passes ``watermark`` (such as ``"30 minutes"``): arrivals that far behind
+    the latest one are then dropped, and so are their panes. Returns the stored batches;
+    the current state is :func:`current_rolling_counts` of them.
     """
     stops = decode_stops(subscribe(spark, topic, max_files))
     cleaned = check_stops(stops).where(F.col("_reason").isNull())
-    ts = anchor_on_date(F.col("_arr"), service_date).alias("arrival_ts")
-    timed = cleaned.select("station_code", ts)
+    timed = cleaned.select("station_code", anchor_on_date(F.col("_arr"), service_date).alias("arrival_ts"))
     if watermark:
         timed = timed.withWatermark("arrival_ts", watermark)
-    counts = (timed
-              .groupBy(F.window("arrival_ts", "20 minutes", "10 seconds"), "station_code")
-              .count()
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "station_code", "count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_sink(out_path))
-    if trigger:
-        run_for(writer, checkpoint, trigger)
-    else:
-        run_until_done(writer, checkpoint)
-    return read_batches(spark, out_path)
+    counts = (timed.groupBy(F.window("arrival_ts", f"{PANE_SECONDS} seconds"), "station_code").count()
+              .select((F.unix_seconds("window.start") / PANE_SECONDS).cast("bigint").alias("pane"),
+                      "station_code", "count"))
+    windows_path, panes_path = f"{out_path}/windows", f"{out_path}/panes"
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        batch_sink(panes_path)(changed, batch_id)
+        panes = read_batches(changed.sparkSession, panes_path).where(F.col("batch_id") <= batch_id)
+        windows = _changed_windows(panes.where(F.col("batch_id") == batch_id),
+                                   panes.withColumn("now", F.lit(batch_id)))
+        batch_sink(windows_path)(windows, batch_id)
+
+    run(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
+    return read_batches(spark, windows_path)
 
 
 def current_rolling_counts(batches: DataFrame) -> DataFrame:

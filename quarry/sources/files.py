@@ -1,11 +1,8 @@
-"""Delimited files and stored text files.
+"""Delimited files, lines of stored text files, and a stream of files as they arrive.
 
 Text files are read with Spark's text source, which splits large files across tasks and
-accepts any Hadoop file system URI. Spark's file index treats names starting with ``_`` or
-``.`` as hidden and never reads them, even when named explicitly; a storage folder of
-uploaded objects can hold such names, so :func:`list_files` lists every file with the
-Hadoop file system API and the few hidden ones are read by a chunked Python reader
-(:mod:`quarry.sources.objects`) inside executor tasks.
+accepts any Hadoop file system URI. Files whose names Spark treats as hidden are listed and
+read by :mod:`quarry.sources.objects`.
 """
 
 from __future__ import annotations
@@ -14,15 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LISTING_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("uri", T.StringType(), False),
-    T.StructField("size", T.LongType(), False),
-    T.StructField("modified_ms", T.LongType(), False),
-    T.StructField("hidden", T.BooleanType(), False),
-])
-
-
 # Token written for null, so that an empty string and a missing value stay apart.
 NULL_TOKEN = "\\N"
 
@@ -58,36 +46,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str =
      .csv(path))
 
 
-def _is_hidden(relative: str) -> bool:
-    return any(part.startswith(("_", ".")) for part in relative.split("/") if part)
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (recursively), hidden names included.
-
-    ``path`` is the plain path text, ``uri`` the encoded form Spark reports in
-    ``_metadata.file_path``. Listing is file-system metadata, as Spark's own file index
-    does before any scan; no file content passes through the driver.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(hadoop_conf)
-    base_text = fs.makeQualified(base).toString().rstrip("/")
-    found = fs.listFiles(base, True)
-    rows = []
-    while found.hasNext():
-        status = found.next()
-        p = status.getPath()
-        text = p.toString()
-        uri = p.toUri().toString()
-        # Spark reports local files as file:/path, the URI form as file:///path.
-        uri = "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
-        rows.append((text, uri, int(status.getLen()),
-                     int(status.getModificationTime()), _is_hidden(text[len(base_text):])))
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
-
-
 def read_text_lines(spark: SparkSession, root: str, line_sep: str | None = None) -> DataFrame:
     """Lines of every visible file under ``root``: ``uri``, ``file_size``, ``line``.
 
@@ -102,10 +60,14 @@ def read_text_lines(spark: SparkSession, root: str, line_sep: str | None = None)
                         F.col("value").alias("line"))
 
 
-def read_whole_texts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per visible non-empty file under ``root``: ``uri`` and its whole ``text``.
+def watch_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Stream of files as they appear under ``root``: path, modificationTime and length.
 
-    A file becomes one value, so this suits files well under 2 GB.
+    A trigger takes at most ``max_files`` files, oldest first; contents are not read. Spark passes
+    over empty files and names that start with ``_`` or ``.``, though an empty file starts a batch.
     """
-    texts = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    return texts.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+              .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(root).select("path", "modificationTime", "length")

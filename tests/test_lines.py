@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import os
 
 import pytest
 from comparing import assert_same_rows
@@ -12,7 +11,7 @@ from hypothesis import strategies as st
 
 from quarry.functions.lines import line_count, strip_whitespace
 from quarry.plans import files as file_jobs
-from quarry.sources.objects import LineCounter
+from quarry.sources.objects import count_range, line_counts, list_files, read_object_stats
 
 # (text, universal, segments, unicode)
 TRUTH = [
@@ -33,12 +32,13 @@ def test_truth_table_in_spark(spark):
     assert [tuple(r) for r in got.collect()] == [tuple(x[1:]) for x in TRUTH]
 
 
-def test_truth_table_in_chunks():
+def test_truth_table_in_ranges():
     for text, universal, segments, unicode in TRUTH:
-        counter = LineCounter()
-        for ch in text:  # one character per chunk crosses every CR LF boundary
-            counter.feed(ch)
-        assert counter.result() == (universal, segments, unicode), repr(text)
+        data = text.encode()
+        for step in (1, 2, 3):  # ranges of one byte cut every CR LF and every multi-byte line end
+            parts = [count_range(data[max(i - 2, 0):i + step + 2], min(i, 2), min(i, 2) + len(data[i:i + step]),
+                                 i + step >= len(data)) for i in range(0, max(len(data), 1), step)]
+            assert tuple(map(sum, zip(*parts))) == (universal, segments - 1, unicode), repr(text)
 
 
 @settings(max_examples=60, deadline=None)
@@ -76,10 +76,28 @@ def test_upload_notices_match_duckdb(spark, sf001, sql):
     assert_same_rows(file_jobs.publish_upload_notices(spark, sf001), sql, sf001)
 
 
-def test_object_stats_missing_and_large(tmp_path):
-    from quarry.sources.objects import object_stats
-    big = tmp_path / "big.txt"
-    big.write_bytes(("line\r\n" * 1_000_000).encode())
-    assert object_stats(str(big))[:3] == (True, 6_000_000, 1_000_000)
-    assert object_stats(str(tmp_path / "missing.txt"))[0] is False
-    assert os.path.exists(big)
+def test_one_large_file_is_counted_in_ranges(spark, tmp_path):
+    # Made-up files: one long line between byte order mark and CR LF, and a name that is missing.
+    body = "\ufeffa\nb" + "é\u2028" * 5000 + "\r\n\x85" * 999
+    (tmp_path / "big file.txt").write_bytes(body.encode())
+    files = list_files(spark, str(tmp_path))
+    whole, = line_counts(files).collect()
+    assert tuple(whole)[1:] == (len(body.encode()), _universal(body), body.count("\n") + 1, len(body.splitlines()))
+    assert line_counts(files, range_bytes=101).collect() == [whole]
+    named = spark.createDataFrame([(whole.path,), (f"{tmp_path}/missing.txt",)], "path STRING")
+    assert read_object_stats(named).collect() == [whole]
+
+
+@pytest.mark.parametrize("trigger", [None, "1 second"])
+def test_watching_a_folder_over_two_runs(spark, tmp_path, trigger):
+    """Files that arrive between two runs are counted once each, empty ones included."""
+    root, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    files = [("a/one.txt", "x\ny"), ("two.txt", ""), ("_b/c/three é.txt", "\n"), ("a/four.txt", "z"), ("a/5", "")]
+    for arriving in (files[:2], files[2:4], files[4:], []):
+        for name, body in arriving:
+            target = tmp_path / "in" / name
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_text(body)
+        rows = file_jobs.run_arrival_stream(spark, root, out, checkpoint, 1, trigger).collect()
+    assert sorted((r.path, r.length, r.segments) for r in rows) == sorted(
+        (f"file:{root}/{name}", len(body), body.count("\n") + 1) for name, body in files)

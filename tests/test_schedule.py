@@ -72,6 +72,24 @@ def test_stream_equals_batch(spark, sf0001, tmp_path):
     assert batch.agg(F.sum("count")).first()[0] == 120 * cleaned.count()
 
 
+def test_rolling_counts_resume_on_a_timed_trigger(spark, sf0001, tmp_path):
+    """Messages sent between two runs are counted once; a run on a timer gives the same state."""
+    from quarry.sources.messages import Topic
+    cleaned = schedule.clean_stops(schedule.table(spark, sf0001, "train_stops"))
+    topic = Topic.folder(str(tmp_path / "topic"))
+    halves = cleaned.randomSplit([0.5, 0.5], 3)
+    for trigger, half in zip([None, "1 second"], halves):
+        schedule.publish_stops(half.coalesce(1), topic)
+        batches = schedule.run_rolling_count_stream(spark, topic, str(tmp_path / "out"),
+                                                    str(tmp_path / "chk"), trigger=trigger)
+    got = schedule.current_rolling_counts(batches).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, schedule.rolling_counts(cleaned).collect()))
+    # State and stored panes hold a row for each pane and station, not one for each window.
+    panes = spark.read.parquet(str(tmp_path / "out" / "panes"))
+    assert panes.count() <= cleaned.count()
+    assert panes.groupBy("pane", "station_code", "batch_id").count().where("count > 1").count() == 0
+
+
 def test_watermark_drops_arrivals_behind_it(spark, sf0001, tmp_path):
     import time
 
