@@ -6,23 +6,27 @@ label, reviews, random8, random9. Fields are parsed by position with Spark's CSV
 missing fields are null, extra ones are ignored. The timestamp is ``yyyy-MM-dd HH:mm:ss``
 in UTC and the label a number; unreadable values become null.
 
-The classifier labels single words: each record's text is lower-cased and split on
-space, tab, LF, VT, FF and CR. Its features are the one-hot word index (unseen words all
-zeros) followed by the record's epoch seconds; the model is a logistic regression with
-Spark's defaults and no regularisation. Word splitting is itself a pipeline stage, so the
-saved model scores cleaned records directly, in batch or on a stream.
+Two classifiers are built on the words (text lower-cased and split on space, tab, LF, VT, FF and
+CR). One labels single words, by one-hot word index (unseen words all zeros) and the
+record's epoch seconds. The other labels whole records, by which words they hold and the same
+time. Both keep their vocabulary as a table: words get their index by a keyed join, feature
+vectors are built in tasks, and only the logistic regression's weights reach the driver.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import epoch_seconds
 from quarry.operators.relational import number_rows
+from quarry.session import scratch_path
 
 REVIEW_FIELDS = ["random1", "random2", "timestamp", "random4", "random5", "label", "reviews",
                  "random8", "random9"]
@@ -116,34 +120,82 @@ def capped_vocabulary(word_rows: DataFrame, max_words: int) -> DataFrame:
                       "n")
 
 
-def classifier_pipeline(max_iter: int = 100) -> Pipeline:
-    """Word rows, word index (unseen kept), one-hot, epoch seconds, logistic regression."""
-    return Pipeline(stages=[
-        SQLTransformer(statement=WORDS_STATEMENT),
-        StringIndexer(inputCol="word", outputCol="word_index", handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=["word_index"], outputCols=["word_vector"], dropLast=True),
+@dataclass(frozen=True)
+class ReviewModel:
+    """A vocabulary table (word, word_index), its size, and the fitted stages behind it."""
+
+    vocabulary: DataFrame
+    size: int
+    stages: PipelineModel
+
+
+def _stored_vocabulary(word_rows: DataFrame) -> tuple[DataFrame, int]:
+    path = scratch_path(word_rows.sparkSession, "review_vocabulary")
+    vocabulary(word_rows).select("word", "word_index").write.parquet(path)
+    stored = word_rows.sparkSession.read.parquet(path)
+    return stored, stored.count()
+
+
+def _indexed_words(records: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
+    """Word rows with their index; words outside the vocabulary share the index behind it."""
+    return words(model_input(records)).join(vocab, "word", "left").withColumn(
+        "word_index", F.coalesce("word_index", F.lit(size)).cast("double"))
+
+
+def fit_classifier(train_records: DataFrame, max_iter: int = 100) -> ReviewModel:
+    """Fit the classifier of single words; its vocabulary is that of ``train_records``."""
+    vocab, size = _stored_vocabulary(words(train_records))
+    stages = Pipeline(stages=[
+        # "keep" adds a category for the index behind the vocabulary, and dropLast takes its slot away.
+        OneHotEncoder(inputCols=["word_index"], outputCols=["word_vector"], handleInvalid="keep", dropLast=True),
         VectorAssembler(inputCols=["word_vector", "epoch_seconds"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=0.0),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0),
     ])
+    return ReviewModel(vocab, size, stages.fit(_indexed_words(train_records, vocab, size)))
+
 
+def score(model: ReviewModel, records: DataFrame) -> DataFrame:
+    """Per word: line_no, token_pos, word, label and the model's prediction."""
+    return model.stages.transform(_indexed_words(records, model.vocabulary, model.size))
 
-def fit_classifier(train_records: DataFrame, max_iter: int = 100) -> PipelineModel:
-    return classifier_pipeline(max_iter).fit(model_input(train_records))
 
+def _sparse(size: int, indexes: list[int]):
+    return Vectors.sparse(size, sorted(indexes), [1.0] * len(indexes))
 
-def score(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Per word: line_no, token_pos, word, label and the model's prediction."""
-    return model.transform(model_input(records))
+
+def _record_vectors(records: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
+    """Records with a sparse vector of the known words they hold."""
+    held = (words(records.select("line_no", "reviews")).select("line_no", "word").distinct().join(vocab, "word")
+            .groupBy("line_no").agg(F.collect_list("word_index").alias("_words")))
+    vector = F.udf(_sparse, VectorUDT(), useArrow=False)
+    known = F.coalesce("_words", F.array().cast("array<bigint>"))
+    return model_input(records).join(held, "line_no", "left").withColumn("word_vector", vector(F.lit(size), known))
+
+
+def fit_record_classifier(train_records: DataFrame, max_iter: int = 100, penalty: float = 0.01) -> ReviewModel:
+    """Fit the classifier of whole records (line_no, timestamp, label, reviews)."""
+    vocab, size = _stored_vocabulary(words(train_records))
+    stages = Pipeline(stages=[
+        VectorAssembler(inputCols=["word_vector", "epoch_seconds"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=penalty),
+    ])
+    return ReviewModel(vocab, size, stages.fit(_record_vectors(train_records, vocab, size)))
+
+
+def score_records(model: ReviewModel, records: DataFrame) -> DataFrame:
+    """Every record with the model's prediction; words outside the vocabulary have no influence."""
+    return model.stages.transform(_record_vectors(records, model.vocabulary, model.size))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: ReviewModel, path: str) -> None:
+    """Write vocabulary and stages under ``path``, replacing an earlier model."""
+    model.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    model.stages.write().overwrite().save(f"{path}/stages")
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> ReviewModel:
+    vocab = spark.read.parquet(f"{path}/vocabulary")
+    return ReviewModel(vocab, vocab.count(), PipelineModel.load(f"{path}/stages"))
 
 
 def accuracy(scored: DataFrame) -> Column:

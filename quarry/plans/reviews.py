@@ -1,14 +1,12 @@
 """Review jobs: parse, profile, clean, split, build the vocabulary, train and score.
 
 Training splits records by review key first, so all words of one review fall on the same
-side, and fits the vocabulary on the training side only. The fitted pipeline (word
-splitting, word index, one-hot, assembler, logistic regression) is saved as one
-``PipelineModel`` and loaded once by the batch and stream scorers.
+side, and fits the vocabulary on the training side only. The fitted model is saved in a place
+named by the reviews it was trained on, and all batch and stream scorers load it from there.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from quarry.operators.relational import null_profile
 from quarry.plans.text_stream import text_member
 from quarry.session import checkpoint_root, scratch_path, table
 from quarry.sources.messages import Topic, publish, subscribe
+from quarry.sources.tables import exists
 from quarry.streaming.runner import batch_sink, read_batches, read_log, run_until_done
 
 SPLIT_SEED = 1234
@@ -35,11 +34,11 @@ def null_profiles(parsed: DataFrame) -> DataFrame:
 
 
 def impute_timestamps(parsed: DataFrame) -> DataFrame:
-    """Missing timestamps become the mean epoch second of the others, truncated."""
-    with_epoch = parsed.select("line_no", F.unix_seconds("timestamp").alias("_epoch"))
-    model = Imputer(strategy="mean", inputCols=["_epoch"], outputCols=["_filled"]).fit(with_epoch)
-    return model.transform(with_epoch).select(
-        "line_no", F.timestamp_seconds(F.col("_filled").cast("bigint")).alias("timestamp"))
+    """Missing timestamps become the mean epoch second of the others, truncated; null if all miss."""
+    mean = parsed.agg(F.avg(F.unix_seconds("timestamp")).cast("bigint").alias("mean"))
+    return parsed.crossJoin(F.broadcast(mean)).select(  # one row
+        "line_no", F.coalesce(F.timestamp_seconds(F.unix_seconds("timestamp")), F.timestamp_seconds("mean"))
+        .alias("timestamp"))
 
 
 def word_rows(lines: DataFrame) -> DataFrame:
@@ -84,17 +83,33 @@ def side_accuracy(scored: DataFrame) -> DataFrame:
                                        rv.accuracy(scored).alias("accuracy"))
 
 
-_MODELS: dict[tuple[str, str], str] = {}
+def model_root(lines: DataFrame) -> str:
+    """Where models trained on exactly these lines are saved, under the session's checkpoint folder."""
+    content = lines.agg(F.count("*"), F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))).first()
+    return f"{checkpoint_root(lines.sparkSession)}/quarry/review_models/{content[0]}_{content[1] or 0}"
 
 
-def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the classifier trained on this folder's reviews is saved (training once)."""
-    key = (tables_dir, checkpoint_root(spark) or "")
-    if key not in _MODELS:
-        path = scratch_path(spark, "review_classifier")
-        train(spark, table(spark, tables_dir, "review_lines"), f"{path}/model", f"{path}/reports")
-        _MODELS[key] = f"{path}/model"
-    return _MODELS[key]
+def trained_model(spark: SparkSession, lines: DataFrame) -> rv.ReviewModel:
+    """The saved classifier of these lines; trained first if there is none yet."""
+    root = model_root(lines)
+    if not exists(spark, f"{root}/words/stages/metadata/_SUCCESS"):
+        train(spark, lines, f"{root}/words", f"{root}/reports")
+    return rv.load_model(spark, f"{root}/words")
+
+
+def train_on_records(spark: SparkSession, lines: DataFrame, model_path: str, report_path: str) -> DataFrame:
+    """Fit the classifier of whole reviews, save it and its accuracy on both sides.
+
+    Takes part: every record with a word and a label of 0 or 1. Returns the scored test side.
+    """
+    usable = F.col("label").isin(0.0, 1.0) & (F.size(F.filter(
+        F.split(F.lower("reviews"), r"[ \t\n\x0B\f\r]"), lambda word: word != "")) > 0)
+    records = with_sides(rv.cleaned_records(lines).where(usable))
+    model = rv.fit_record_classifier(records.where(F.col("split") == "train"))
+    rv.save_model(model, model_path)
+    scored = rv.score_records(model, records)
+    side_accuracy(scored).write.mode("overwrite").parquet(f"{report_path}/record_accuracy")
+    return scored.where(F.col("split") == "test")
 
 
 def review_messages(lines: DataFrame) -> DataFrame:
@@ -108,14 +123,13 @@ def publish_reviews(lines: DataFrame, topic: Topic) -> None:
     publish(review_messages(ordered), topic, "value", key="key")
 
 
-def run_scoring_stream(spark: SparkSession, topic: Topic, model_path: str, out_path: str,
+def run_scoring_stream(spark: SparkSession, topic: Topic, model: rv.ReviewModel, out_path: str,
                        log_path: str, checkpoint: str,
                        max_files: int | None = 1) -> DataFrame:
     """Score JSON-wrapped CSV review messages; one stored batch and one log row per batch.
 
-    The model is loaded once, before the stream starts. A failing batch fails the query.
+    The model is loaded before the stream starts, not per batch. A failing batch fails the query.
     """
-    model = rv.load_model(model_path)
     records = subscribe(spark, topic, max_files, REVIEW_RECORD_SCHEMA)
     lines = records.select(F.col("key").cast("string").cast("bigint").alias("line_no"),
                            text_member(utf8_text("value")).alias("line"))
@@ -174,20 +188,29 @@ def review_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = scratch_path(spark, "review_classifier")
-    test = train(spark, _lines(spark, tables_dir), f"{path}/model", f"{path}/reports")
+    lines = _lines(spark, tables_dir)
+    root = model_root(lines)
+    test = train(spark, lines, f"{root}/words", f"{root}/reports")
     return test.select("review_id", "line_no", "token_pos", "word", "label", "prediction")
 
 
+def train_review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _lines(spark, tables_dir)
+    root = model_root(lines)
+    test = train_on_records(spark, lines, f"{root}/records", f"{root}/reports")
+    return test.select("line_no", "review_id", "label", "prediction")
+
+
 def text_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = rv.load_model(trained_model_path(spark, tables_dir))
-    records = with_sides(rv.cleaned_records(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    model = trained_model(spark, lines)
+    records = with_sides(rv.cleaned_records(lines))
     return side_accuracy(rv.score(model, records))
 
 
 def score_text_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = rv.load_model(trained_model_path(spark, tables_dir))
     lines = _lines(spark, tables_dir)
+    model = trained_model(spark, lines)
     null_profiles(rv.parse_records(lines)).write.parquet(scratch_path(spark, "review_scores", "null_profile"))
     return rv.score(model, rv.cleaned_records(lines)).select("line_no", "token_pos", "word", "prediction")
 
@@ -197,7 +220,7 @@ def text_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = with_sides(rv.cleaned_records(_lines(spark, tables_dir)))
     model = rv.fit_classifier(records.where(F.col("split") == "train"))
     rv.save_model(model, path)
-    reloaded = rv.load_model(path)
+    reloaded = rv.load_model(spark, path)
     test = records.where(F.col("split") == "test")
     keys = ["line_no", "token_pos"]
     before = rv.score(model, test).select(*keys, F.col("prediction").alias("before"))
@@ -206,11 +229,12 @@ def text_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_stream(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = _lines(spark, tables_dir)
     topic = Topic.folder(scratch_path(spark, "review_topic"))
-    publish_reviews(_lines(spark, tables_dir), topic)
+    publish_reviews(lines, topic)
     out = scratch_path(spark, "review_scores", "rows")
     log = scratch_path(spark, "review_scores", "log")
-    rows = run_scoring_stream(spark, topic, trained_model_path(spark, tables_dir), out, log,
+    rows = run_scoring_stream(spark, topic, trained_model(spark, lines), out, log,
                               scratch_path(spark, "review_scores", "checkpoint"))
     return rows, read_log(spark, log)
 
@@ -220,6 +244,18 @@ def score_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("line_no", "token_pos", "word", "prediction")
 
 
+def shares_per_batch(scored: DataFrame, log: DataFrame) -> DataFrame:
+    """batch_id, n_words, n_positive and their share for every logged micro-batch, empty ones included."""
+    counts = scored.groupBy("batch_id").agg(F.count("*").alias("n_words"),
+                                            F.count_if(F.col("prediction") == 1.0).alias("n_positive"))
+    return (log.select("batch_id").join(counts, "batch_id", "left").fillna(0, ["n_words", "n_positive"])
+            .withColumn("positive_share", F.try_divide("n_positive", "n_words")))
+
+
+def review_stream_scores_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shares_per_batch(*_scored_stream(spark, tables_dir))
+
+
 def review_stream_batch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, log = _scored_stream(spark, tables_dir)
     return log

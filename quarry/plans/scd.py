@@ -23,6 +23,7 @@ from quarry.functions.timefmt import day_first_date
 from quarry.operators.relational import latest_per_key, number_rows
 from quarry.session import scratch_path, table
 from quarry.sources.files import read_csv_strings
+from quarry.sources.tables import replace_table
 
 RUN_DATE = "01-04-2025"
 OPEN_END = "31-12-9999"
@@ -183,19 +184,31 @@ def read_dimension_csv(spark: SparkSession, dim_csv: str, updates_csv: str):
             read_csv_strings(spark, updates_csv, schema=UPDATES_SCHEMA))
 
 
-def append_job(spark: SparkSession, dim_csv: str, updates_csv: str, out_path: str,
+def append_job(spark: SparkSession, dim_csv: str, updates_csv: str, table_root: str,
                run_date: str = RUN_DATE, open_end: str = OPEN_END) -> DataFrame:
-    """Read dimension and updates from CSV; write the appended dimension as a new table."""
+    """Read dimension and updates from CSV; replace the table in ``table_root`` by the result."""
     dim, updates = read_dimension_csv(spark, dim_csv, updates_csv)
-    append_versions(dim, updates, run_date, open_end).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return replace_table(append_versions(dim, updates, run_date, open_end), table_root)
 
 
-def merge_job(dim: DataFrame, updates: DataFrame, out_path: str, run_date: str = RUN_DATE,
+def merge_job(dim: DataFrame, updates: DataFrame, table_root: str, run_date: str = RUN_DATE,
               open_end: str = OPEN_END) -> DataFrame:
-    """Write the merged dimension as a new table (never over the table being read)."""
-    merge_versions(dim, updates, run_date, open_end).write.mode("overwrite").parquet(out_path)
-    return dim.sparkSession.read.parquet(out_path)
+    """Replace the table in ``table_root`` by the merged dimension; ``dim`` may be that table."""
+    return replace_table(merge_versions(dim, updates, run_date, open_end), table_root)
+
+
+def repair_open_versions(dim: DataFrame, run_date: str = RUN_DATE) -> DataFrame:
+    """End each open version of a name where the next one starts, if it would last longer.
+
+    Open versions follow each other by start date, then by idx; those without a readable start
+    date take no part. All other rows stay as they are.
+    """
+    start = day_first_date("start_date")
+    dated = dim.withColumn("_takes_part", is_open(run_date) & start.isNotNull()).withColumn("_start", start)
+    following = Window.partitionBy("name", "_takes_part").orderBy("_start", "idx")
+    lasts = F.col("_takes_part") & (day_first_date("end_date") > F.lead("_start").over(following))
+    return dated.select("idx", "name", "dob", "start_date", F.when(
+        lasts, F.lead("start_date").over(following)).otherwise(F.col("end_date")).alias("end_date"))
 
 
 # --- entry points over the tables folder ----------------------------------------------------
@@ -209,6 +222,11 @@ def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_job(dim, updates, scratch_path(spark, "scd2_merge"))
 
 
+def scd2_repair_open_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    repaired = repair_open_versions(table(spark, tables_dir, "person_dim"))
+    return replace_table(repaired, scratch_path(spark, "scd2_repair"))
+
+
 def scd2_merge_renumbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renumber_by_start(scd2_merge(spark, tables_dir))
 
@@ -399,3 +417,16 @@ SELECT per.name, n_versions, n_open, coalesce(n_overlaps, 0) AS n_overlaps, n_ba
 FROM per LEFT JOIN ov USING (name)
 WHERE n_open > 1 OR coalesce(n_overlaps, 0) > 0 OR n_bad > 0
 """
+
+SCD2_REPAIR_OPEN_VERSIONS_SQL = f"""
+WITH dated AS (
+  SELECT *, {_p('start_date')} AS s, {_p('end_date')} AS e,
+         coalesce({_p('end_date')} > DATE '2025-04-01', false) AND {_p('start_date')} IS NOT NULL AS takes_part
+  FROM person_dim),
+followed AS (
+  SELECT *, lead(s) OVER w AS next_s, lead(start_date) OVER w AS next_start
+  FROM dated WINDOW w AS (PARTITION BY name, takes_part ORDER BY s, idx))
+SELECT idx, name, dob, start_date,
+       CASE WHEN takes_part AND e > next_s THEN next_start ELSE end_date END AS end_date
+FROM followed
+"""

@@ -21,7 +21,7 @@ from quarry.functions.timefmt import (anchor_on_date, format_time_of_day, time_i
 from quarry.operators.relational import null_profile
 from quarry.operators.windows import sliding_window_counts, tumbling_window_counts
 from quarry.session import scratch_path, table
-from quarry.sources.files import read_csv_strings
+from quarry.sources.files import read_csv_inferred, read_csv_strings
 from quarry.sources.messages import Topic, publish, subscribe
 from quarry.streaming.runner import batch_sink, current_state, read_batches, run
 
@@ -275,6 +275,71 @@ def journeys(stops: DataFrame) -> DataFrame:
             .withColumn("avg_speed_kmh", speed))
 
 
+def directory(stations: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every distinct pair of station code and name in the station list or the timetable.
+
+    ``listed`` says whether the list has exactly this pair, n_names how many names its code has.
+    The timetable is scanned once, and each task passes on distinct pairs only.
+    """
+    named = F.explode(F.array(*[
+        F.struct(F.col(code).alias("station_code"), F.col(name).alias("station_name"))
+        for code, name in (("station_code", "station_name"), ("source_station", "source_station_name"),
+                           ("destination_station", "destination_station_name"))]))
+    used = stops.select(named.alias("pair")).select("pair.*", F.lit(False).alias("listed"))
+    pairs = (stations.select("station_code", "station_name", F.lit(True).alias("listed")).unionByName(used)
+             .where(F.col("station_code").isNotNull())
+             .groupBy("station_code", "station_name").agg(F.max("listed").alias("listed")))
+    return pairs.withColumn("n_names", F.count("station_name").over(Window.partitionBy("station_code")))
+
+
+def directory_job(stations_csv: str, stops: DataFrame) -> DataFrame:
+    """`directory` of a station list in CSV with a header, its types inferred."""
+    return directory(read_csv_inferred(stops.sparkSession, stations_csv), stops)
+
+
+def connections(stops: DataFrame) -> DataFrame:
+    """For each stop with a readable arrival, the next departure of another train there.
+
+    The timetable repeats daily. Stops are not paired: each station's day has 86,400 seconds,
+    and for each second of arrival only the next departure and the next one of a different
+    train are looked up, whatever the number of trains.
+    """
+    day = 86400
+    timed = stops.dropDuplicates(["train_no", "seq"]).select(
+        "train_no", "seq", "station_code", time_of_day_seconds("arrival_time").alias("arr"),
+        time_of_day_seconds("departure_time").alias("dep"))
+    # The first two trains of every second, twice, so that the search runs past midnight.
+    first_two = F.row_number().over(Window.partitionBy("station_code", "dep").orderBy("train_no"))
+    leaving = (timed.where(F.col("dep").isNotNull()).groupBy("station_code", "dep", "train_no")
+               .agg(F.min("seq").alias("seq")).withColumn("_n", first_two).where("_n <= 2")
+               .select("station_code", F.explode(F.array(F.col("dep"), F.col("dep") + day)).alias("at"),
+                       F.struct("train_no", "seq", "dep").alias("train")))
+    # Latest first, so that "the next one" is the last value seen and every window runs in one pass.
+    backwards = Window.partitionBy("station_code").orderBy(F.desc("at"), F.desc("train.train_no"))
+    changes = F.col("train.train_no") != F.lead("train.train_no").over(backwards)
+    other = F.last("_other", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    leaving = leaving.withColumn("_other", F.when(changes, F.col("train"))).select(
+        "station_code", "at", F.struct("train", other.alias("other")).alias("found"))
+    arriving = timed.where(F.col("arr").isNotNull())
+    asked = arriving.select("station_code", F.col("arr").alias("at")).distinct()
+    seen = Window.partitionBy("station_code").orderBy(
+        F.desc("at"), F.col("found").isNull(), F.desc("found.train.train_no")).rowsBetween(Window.unboundedPreceding, -1)
+    answers = (leaving.unionByName(asked, allowMissingColumns=True)
+               .withColumn("next", F.last("found", ignorenulls=True).over(seen)).where("found IS NULL")
+               .select("station_code", F.col("at").alias("arr"), "next"))
+    best = F.when(F.col("next.train.train_no") != F.col("train_no"), F.col("next.train")) \
+        .otherwise(F.col("next.other"))
+    return (arriving.join(answers, ["station_code", "arr"]).withColumn("best", best)
+            .select("train_no", "seq", "station_code", format_time_of_day("arr").alias("arrival_time"),
+                    F.col("best.train_no").alias("next_train_no"), F.col("best.seq").alias("next_seq"),
+                    F.when(F.col("best.dep").isNotNull(), format_time_of_day("best.dep")).alias("next_departure_time"),
+                    F.pmod(F.col("best.dep") - F.col("arr"), F.lit(day)).cast("bigint").alias("wait_seconds")))
+
+
+def next_train_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connections(_stops(spark, tables_dir))
+
+
 def station_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dwell_profile(_stops(spark, tables_dir))
 
@@ -400,3 +465,27 @@ STOPS_UNKNOWN_STATION_SQL = """
 SELECT station_code, CAST(count(*) AS BIGINT) AS n_stops FROM train_stops
 WHERE station_code NOT IN (SELECT station_code FROM stations) GROUP BY station_code
 """
+
+_SECONDS = """CASE WHEN regexp_full_match({c}, '([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]')
+ THEN CAST(split_part({c}, ':', 1) AS INT) * 3600 + CAST(split_part({c}, ':', 2) AS INT) * 60
+      + CAST(split_part({c}, ':', 3) AS INT) END"""
+_CLOCK = "printf('%02d:%02d:%02d', {s} // 3600, {s} // 60 % 60, {s} % 60)"
+
+# All pairs of trains at a station are compared here.
+NEXT_TRAIN_CONNECTIONS_SQL = f"""
+WITH timed AS (
+  SELECT DISTINCT train_no, seq, station_code, {_SECONDS.format(c='arrival_time')} AS arr,
+         {_SECONDS.format(c='departure_time')} AS dep
+  FROM train_stops),
+ranked AS (
+  SELECT a.train_no, a.seq, a.station_code, a.arr, b.train_no AS next_no, b.seq AS next_seq, b.dep,
+         (b.dep - a.arr + 86400) % 86400 AS wait,
+         row_number() OVER (PARTITION BY a.train_no, a.seq
+                            ORDER BY (b.dep - a.arr + 86400) % 86400, b.train_no, b.seq) AS place
+  FROM timed a LEFT JOIN timed b
+    ON a.station_code = b.station_code AND a.train_no <> b.train_no AND b.dep IS NOT NULL
+  WHERE a.arr IS NOT NULL)
+SELECT train_no, seq, station_code, {_CLOCK.format(s='arr')}, next_no, next_seq,
+       CASE WHEN dep IS NOT NULL THEN {_CLOCK.format(s='dep')} END, CAST(wait AS BIGINT)
+FROM ranked WHERE place = 1
+"""

@@ -9,6 +9,8 @@ member is a JSON string. Records of a message bus carry ``offset``, ``partition`
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ PREVIEW_CHARS = 20
 
 
 def _parsed(raw: Column) -> Column:
-    """The JSON object a text consists of, null when anything follows it.
+    """The one JSON value a text consists of, else null.
 
-    The parser stops behind the first value, so the text is read as the only item of a list.
+    The parser stops behind the first value. So the text is read as a list's item and again as an
+    object's member: what could close or continue one of them is an error in the other.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    alone = raw.rlike(r"\}\s*\z") & F.try_variant_get(items, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+    item, member = (F.try_parse_json(F.concat(F.lit(before), raw, F.lit(after)))
+                    for before, after in (("[", "]"), ('{"value":', "}")))
+    return F.when(item.isNotNull() & member.isNotNull(), F.try_variant_get(item, "$[0]", "variant"))
 
 
 def _member(parsed: Column) -> tuple[Column, Column]:
@@ -40,23 +43,27 @@ def _member(parsed: Column) -> tuple[Column, Column]:
     return is_object, is_object & F.coalesce(is_string, F.lit(False))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, as the item of a list, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_member(raw: Column) -> Column:
     """The string member ``text`` of a JSON object text, else null."""
-    parsed = _parsed(raw)
-    _, has_text = _member(parsed)
-    return F.when(has_text, F.try_variant_get(parsed, "$.text", "string"))
+    return _once(_parsed(raw), lambda parsed: F.when(
+        _member(parsed)[1], F.try_variant_get(parsed, "$.text", "string")))
 
 
 def reject_reason(value: Column) -> Column:
     """Why a message holds no usable line: 'not utf-8', 'bad json', 'no text', 'blank'."""
-    as_text = value.cast("string")
-    parsed = _parsed(utf8_text(value))
-    is_object, has_text = _member(parsed)
-    text = F.try_variant_get(parsed, "$.text", "string")
-    return (F.when(~F.is_valid_utf8(as_text), F.lit("not utf-8"))
-            .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad json"))
-            .when(~has_text, F.lit("no text"))
-            .when(is_blank(text), F.lit("blank")))
+    def reason(parsed: Column) -> Column:
+        is_object, has_text = _member(parsed)
+        return (F.when(~F.is_valid_utf8(value.cast("string")), F.lit("not utf-8"))
+                .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad json"))
+                .when(~has_text, F.lit("no text"))
+                .when(is_blank(F.try_variant_get(parsed, "$.text", "string")), F.lit("blank")))
+
+    return _once(_parsed(utf8_text(value)), reason)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -71,9 +71,11 @@ def test_file_line_counts_include_hidden_and_empty(spark, tmp_path):
         assert got == want, mode
 
 
-@pytest.mark.parametrize("sql", [file_jobs.PUBLISH_UPLOAD_NOTICES_SQL])
-def test_upload_notices_match_duckdb(spark, sf001, sql):
-    assert_same_rows(file_jobs.publish_upload_notices(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("job, sql", [
+    (file_jobs.publish_upload_notices, file_jobs.PUBLISH_UPLOAD_NOTICES_SQL),
+    (file_jobs.upload_reconciliation, file_jobs.UPLOAD_RECONCILIATION_SQL)])
+def test_matches_duckdb(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
 
 
 def test_one_large_file_is_counted_in_ranges(spark, tmp_path):

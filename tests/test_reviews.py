@@ -92,3 +92,33 @@ def test_learns_a_separable_signal(spark):
     unseen = spark.createDataFrame([(1, "X", dt.datetime(2025, 3, 1), 0.0, "never seen")],
                                    records.schema)
     assert rv.score(model, unseen).count() == 2
+
+
+def test_imputing_without_any_timestamp(spark):
+    lines = spark.createDataFrame([(1, "R1,P,,x,5,1.0,fine,,"), (2, "R2,P,junk,x,5,1.0,fine,,")], "line_no long, line string")
+    rows = reviews.impute_timestamps(rv.parse_records(lines)).collect()
+    assert sorted(map(tuple, rows)) == [(1, None), (2, None)]
+
+
+def test_whole_reviews_are_judged_by_known_words(spark, sf001):
+    # Made-up reviews: the label is whether "good" and "day" come together.
+    texts = ["good day", "good night", "bad day", "bad night"]
+    rows = [(i, f"R{i}", dt.datetime(2025, 3, 1), float(i % 4 == 0), texts[i % 4]) for i in range(400)]
+    records = spark.createDataFrame(rows, "line_no BIGINT, review_id STRING, timestamp TIMESTAMP, "
+                                          "label DOUBLE, reviews STRING")
+    model = rv.fit_record_classifier(records, penalty=0.0)
+    unseen = records.withColumn("reviews", F.concat(F.lit("Never "), F.upper("reviews"), F.lit(" seen")))
+    assert rv.score_records(model, records.unionByName(unseen)).where("prediction != label").count() == 0
+
+    test = reviews.train_review_classifier(spark, sf001)
+    n, right, positive = test.agg(F.count("*"), rv.accuracy(test), F.avg("label")).first()
+    assert n > 300 and right > max(positive, 1 - positive) + 0.1
+
+
+def test_scorers_load_the_model_that_training_saved(spark, sf001):
+    lines = reviews.table(spark, sf001, "review_lines")
+    trained = reviews.train_text_classifier(spark, sf001).select("line_no", "token_pos", "prediction").collect()
+    scored = {(r.line_no, r.token_pos): r.prediction for r in reviews.score_text_batch(spark, sf001).collect()}
+    assert all(scored[r.line_no, r.token_pos] == r.prediction for r in trained)
+    # Another table has another model.
+    assert reviews.model_root(lines) != reviews.model_root(lines.where("line_no > 3"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import number_rows
 from quarry.plans import scd
+from quarry.sources.tables import read_table, replace_table
 
 DIM = "idx BIGINT, name STRING, dob STRING, start_date STRING, end_date STRING"
 UPD = "seq BIGINT, name STRING, dob STRING"
@@ -15,6 +16,7 @@ UPD = "seq BIGINT, name STRING, dob STRING"
 
 @pytest.mark.parametrize("name, sql", [
     ("scd2_merge", scd.SCD2_MERGE_SQL),
+    ("scd2_repair_open_versions", scd.SCD2_REPAIR_OPEN_VERSIONS_SQL),
     ("scd2_merge_renumbered", scd.SCD2_MERGE_RENUMBERED_SQL),
     ("scd2_history_depth", scd.SCD2_HISTORY_DEPTH_SQL),
     ("scd2_change_log", scd.SCD2_CHANGE_LOG_SQL),
@@ -95,3 +97,36 @@ def test_number_rows_is_gap_free_on_skewed_keys(spark):
     rows = numbered.orderBy("n").collect()
     assert [r.n for r in rows] == list(range(1, 3001))
     assert [(r.k, r.id) for r in rows] == sorted((r.k, r.id) for r in rows)
+
+
+def test_merge_replaces_the_table_it_reads(spark, sf0001, tmp_path):
+    root = str(tmp_path / "person_dim")
+    dim, updates = scd._tables(spark, sf0001)
+    replace_table(dim, root)
+    merged = scd.merge_job(read_table(spark, root), updates, root)
+    assert_same_rows(read_table(spark, root), scd.SCD2_MERGE_SQL, sf0001)
+    # Merging again changes nothing, and a write that fails half-way leaves the table as it is.
+    again = scd.merge_job(read_table(spark, root), updates, root)
+    assert again.exceptAll(merged).count() == 0
+    failing = merged.withColumn("name", F.when(F.col("idx") > 5, F.raise_error(F.lit("lost"))).otherwise("x"))
+    with pytest.raises(Exception, match="lost"):
+        replace_table(failing, root)
+    assert read_table(spark, root).exceptAll(merged).count() == 0
+    assert replace_table(dim.limit(3), root).count() == read_table(spark, root).count() == 3
+
+
+def test_no_table_yet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path / "none"))
+
+
+def test_repaired_versions_share_no_day(spark):
+    """Made-up versions: three open ones, one of them on the same day, and rows that take no part."""
+    rows = [(1, "a", "x", "01-01-2020", "31-12-9999"), (2, "a", "y", "01-01-2021", "31-12-9999"),
+            (3, "a", "z", "01-01-2021", "10-12-2077"), (4, "a", "w", "??", "31-12-9999"),
+            (5, "a", "v", "01-01-2019", "01-01-2020"), (6, "b", None, "01-01-2020", "31-12-9999")]
+    once = scd.repair_open_versions(spark.createDataFrame(rows, DIM))
+    ends = {r.idx: r.end_date for r in once.collect()}
+    assert ends == {1: "01-01-2021", 2: "01-01-2021", 3: "10-12-2077", 4: "31-12-9999", 5: "01-01-2020",
+                    6: "31-12-9999"}
+    assert scd.repair_open_versions(once).exceptAll(once).count() == 0

@@ -16,6 +16,7 @@ from quarry.plans import schedule
     ("hourly_station_arrivals", schedule.HOURLY_STATION_ARRIVALS_SQL),
     ("station_peak_window", schedule.STATION_PEAK_WINDOW_SQL),
     ("station_dwell_profile", schedule.STATION_DWELL_PROFILE_SQL),
+    ("next_train_connections", schedule.NEXT_TRAIN_CONNECTIONS_SQL),
     ("train_journeys", schedule.TRAIN_JOURNEYS_SQL),
     ("schedule_null_profile", schedule.SCHEDULE_NULL_PROFILE_SQL),
     ("stops_unknown_station", schedule.STOPS_UNKNOWN_STATION_SQL),
@@ -109,3 +110,25 @@ def test_watermark_drops_arrivals_behind_it(spark, sf0001, tmp_path):
     current = schedule.current_rolling_counts(batches)
     assert current.agg(F.sum("count")).first()[0] == 240
     assert current.where(F.hour("window_end") < 9).count() == 0
+
+
+def test_connections_past_midnight_and_back_to_the_same_train(spark):
+    """Made-up stops at one station: (train, seq, arrival, departure)."""
+    stops = [("1", 1, "23:50:00", "23:55:00"), ("1", 9, "23:56:00", "23:57:00"), ("2", 1, None, "23:57:00"),
+             ("2", 5, "00:10:00", None), ("3", 1, "7:00:00", "23:55:00"), ("4", 1, "23:57:01", "junk")]
+    df = spark.createDataFrame([(t, None, s, "ABC", "Abc", a, d, 1, *"SSDD") for t, s, a, d in stops * 2],
+                               schedule.TIMETABLE_SCHEMA)
+    got = {(r.train_no, r.seq): (r.next_train_no, r.next_seq, r.next_departure_time, r.wait_seconds)
+           for r in schedule.connections(df).collect()}
+    assert got == {("1", 1): ("3", 1, "23:55:00", 300), ("1", 9): ("2", 1, "23:57:00", 60),
+                   ("2", 5): ("1", 1, "23:55:00", 85500), ("3", 1): ("1", 1, "23:55:00", 60900),
+                   ("4", 1): ("1", 1, "23:55:00", 86279)}
+
+
+def test_directory_marks_listed_and_conflicting_pairs(spark):
+    """Made-up stations: one listed, one name written in two ways, one without a name."""
+    listed = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "station_code string, station_name string")
+    stops = spark.createDataFrame([("1", "T", 1, "A", "Alpha ", None, None, 1, "A", "Alpha", "C", None)] * 2,
+                                  schedule.TIMETABLE_SCHEMA)
+    assert sorted(map(tuple, schedule.directory(listed, stops).collect()), key=str) == [
+        ("A", "Alpha ", False, 2), ("A", "Alpha", True, 2), ("B", "Beta", True, 1), ("C", None, False, 0)]

@@ -93,8 +93,9 @@ def test_equal_offsets_of_different_partitions_survive(spark, tmp_path):
 
 def test_text_behind_the_json_object_is_rejected(spark):
     # Made-up messages, whole and followed by junk.
-    raw = spark.createDataFrame([('{"text":"a"} ',), ('{"text":"a"} junk',), ('{"text":"a"},{"text":"b"}',)], "r string")
-    assert [r[0] for r in raw.select(ts.text_member(F.col("r"))).collect()] == ["a", None, None]
+    raw = spark.createDataFrame([('{"text":"a"} ',), ('{"text":"a"} junk',), ('{"text":"a"},{"text":"b"}',),
+                                 ('{"text":"a"}],[{"b":1}',), ('{"text":"a"},"b":{"c":1}',), ('{"text":"a"}}',)], "r string")
+    assert [r[0] for r in raw.select(ts.text_member(F.col("r"))).collect()] == ["a"] + [None] * 5
 
 
 def test_every_notice_without_a_key_counts(spark, tmp_path):
