@@ -108,6 +108,18 @@ def predict(model: PipelineModel | None, images: DataFrame) -> DataFrame:
                          F.col("predicted_label").cast("int").alias("prediction"))
 
 
+def classify(model: PipelineModel | None, pixels: DataFrame, labels: DataFrame) -> DataFrame:
+    """row_pos, label and prediction of every image; an image with a null pixel gets no prediction."""
+    images = pixels.select("row_pos").join(labels.select("row_pos", "label"), "row_pos", "left")
+    if model is None:
+        return images.withColumn("prediction", F.lit(None).cast("int"))
+    assembler = VectorAssembler(inputCols=pixel_columns(pixels), outputCol="features", handleInvalid="skip")
+    # The first stage indexes known labels, which new images lack.
+    scored = PipelineModel(stages=model.stages[1:]).transform(assembler.transform(pixels))
+    predicted = scored.select("row_pos", F.col("predicted_label").cast("int").alias("prediction"))
+    return images.join(predicted, "row_pos", "left")
+
+
 def weighted_precision(predictions: DataFrame, label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
     """Precision per true class weighted by its share; a class never predicted scores 0."""

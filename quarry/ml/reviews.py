@@ -31,6 +31,7 @@ from quarry.session import scratch_path
 REVIEW_FIELDS = ["random1", "random2", "timestamp", "random4", "random5", "label", "reviews",
                  "random8", "random9"]
 RAW_SCHEMA = ", ".join(f"{name} STRING" for name in REVIEW_FIELDS)
+TYPED_SCHEMA = RAW_SCHEMA.replace("timestamp STRING", "timestamp TIMESTAMP").replace("label STRING", "label DOUBLE")
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 REVIEW_TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import digits as dg
 from quarry.operators.relational import null_counts_long
-from quarry.session import scratch_path, table
+from quarry.session import checkpoint_root, table
+from quarry.sources.tables import exists
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,19 +43,40 @@ def fit_digit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.predict(model, sides.where(F.col("split") == "test"))
 
 
+def tree_path(pixels: DataFrame, labels: DataFrame) -> str:
+    """Where the tree tuned on exactly these images is saved, under the session's checkpoint folder."""
+    parts = [df.agg(F.count("*"), F.sum(F.xxhash64(F.array(*[F.col(c).cast("long") for c in df.columns]))
+                                        .cast("decimal(38,0)"))).first() for df in (pixels, labels)]
+    name = "_".join(str(value or 0) for part in parts for value in part)
+    return f"{checkpoint_root(pixels.sparkSession)}/quarry/digit_trees/{name}"
+
+
 def tune_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = _sides(spark, tables_dir)
     indexer = dg.index_labels(table(spark, tables_dir, "digit_labels"))
     cv_model, best = dg.tune_depth(sides.where(F.col("split") == "train"), indexer)
     if best is None:
         return spark.createDataFrame([], "param STRING, value STRING")
-    best.write().overwrite().save(scratch_path(spark, "digit_tree"))
+    best.write().overwrite().save(tree_path(*_tables(spark, tables_dir)))
     scored = dg.predict(best, sides.where(F.col("split") == "test"))
     precision = dg.weighted_precision(scored).first()["weighted_precision"]
     rows = dg.best_params(cv_model) + [("test_weighted_precision", repr(float(precision or 0.0)))]
     return spark.createDataFrame(rows, "param STRING, value STRING")
 
 
+def score_digit_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every image classified by the saved tuned tree, which is tuned first if there is none yet.
+
+    Without a single complete labelled image there is no tree, and no image gets a prediction.
+    """
+    pixels, labels = _tables(spark, tables_dir)
+    path = tree_path(pixels, labels)
+    if not exists(spark, f"{path}/metadata/_SUCCESS"):
+        tune_tree_classifier(spark, tables_dir)
+    model = PipelineModel.load(path) if exists(spark, path) else None
+    return dg.classify(model, pixels, labels)
+
+
 def digit_weighted_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "digit_labels").where(F.col("label").isNotNull())
     shifted = F.when(F.col("row_pos") % 4 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))

@@ -7,7 +7,7 @@ named by the reviews it was trained on, and all batch and stream scorers load it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.lines import utf8_text
@@ -15,6 +15,7 @@ from quarry.ml import reviews as rv
 from quarry.operators.relational import null_profile
 from quarry.plans.text_stream import text_member
 from quarry.session import checkpoint_root, scratch_path, table
+from quarry.sources.files import read_csv_typed
 from quarry.sources.messages import Topic, publish, subscribe
 from quarry.sources.tables import exists
 from quarry.streaming.runner import batch_sink, read_batches, read_log, run_until_done
@@ -41,6 +42,27 @@ def impute_timestamps(parsed: DataFrame) -> DataFrame:
         .alias("timestamp"))
 
 
+def product_trend(records: DataFrame) -> DataFrame:
+    """Share of positive reviews per product and week, beside that of the product's last week with any.
+
+    Records that are equal in all fields are one review.
+    """
+    reviews = records.select(rv.REVIEW_FIELDS).distinct().where(
+        F.col("random2").isNotNull() & F.col("timestamp").isNotNull() & F.col("label").isin(0.0, 1.0))
+    weeks = (reviews.groupBy(F.col("random2").alias("product"),
+                             F.date_trunc("week", "timestamp").cast("date").alias("week"))
+             .agg(F.count("*").alias("n_reviews"), F.avg("label").alias("positive_share")))
+    return weeks.withColumn("previous_share", F.lag("positive_share").over(
+        Window.partitionBy("product").orderBy("week")))
+
+
+def product_trend_job(spark: SparkSession, reviews_csv: str) -> DataFrame:
+    """`product_trend` of headerless CSV files, whose columns are typed by position."""
+    records = read_csv_typed(spark, reviews_csv, rv.TYPED_SCHEMA, timestamp_format="yyyy-MM-dd HH:mm:ss")
+    return product_trend(records.select([F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else c
+                                         for c, kind in records.dtypes]))
+
+
 def word_rows(lines: DataFrame) -> DataFrame:
     records = rv.fill_constants(rv.parse_records(lines)).withColumnRenamed("random1", "review_id")
     return rv.words(records).select("line_no", "review_id", "token_pos", "word", "label")

@@ -9,10 +9,12 @@ member is a JSON string. Records of a message bus carry ``offset``, ``partition`
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.lines import is_blank, preview, split_lf, strip_whitespace, utf8_text
 from quarry.session import scratch_path, table
@@ -166,6 +168,42 @@ def run_monitor(spark: SparkSession, topic: Topic, out_path: str, log_path: str,
     return read_batches(spark, out_path)
 
 
+REPEAT_SECONDS = 3600
+_DELIVERED = "msg_offset BIGINT, published_at TIMESTAMP, text STRING, n_held_back BIGINT"
+_REPEAT_STATE = "last_offset BIGINT, delivered_us BIGINT, held_back BIGINT"
+
+
+def _deliver(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Records of one text, in offset order: pass on the first one and any an hour after the last passed on."""
+    last_offset, delivered, held = state.get if state.exists else (-1, None, 0)
+    rows = pd.concat([frame[["msg_offset", "us"]] for frame in frames]).drop_duplicates("msg_offset").sort_values("msg_offset")
+    passed = []
+    for offset, at in rows[rows["msg_offset"] > last_offset].itertuples(index=False):
+        last_offset = offset
+        if delivered is None or at - delivered >= REPEAT_SECONDS * 1_000_000:
+            passed.append((offset, pd.Timestamp(at, unit="us"), key[0], held))
+            delivered, held = at, 0
+        else:
+            held += 1
+    state.update((int(last_offset), int(delivered), int(held)))
+    yield pd.DataFrame(passed, columns=["msg_offset", "published_at", "text", "n_held_back"])
+
+
+def run_without_repeats(spark: SparkSession, topic: Topic, out_path: str, checkpoint: str,
+                        max_files: int | None = 1) -> DataFrame:
+    """Pass on a stream of text messages, each text at most once an hour.
+
+    Messages must come in the order of their offsets; one that is redelivered is skipped. The state
+    holds three numbers for each text. A text that fills much of a batch is handled by one
+    task, which holds 16 bytes for each of its messages.
+    """
+    records = decode_records(subscribe(spark, topic, max_files, BUS_RECORD_SCHEMA)).where("text IS NOT NULL")
+    delivered = (records.select("msg_offset", F.unix_micros("published_at").alias("us"), "text").groupBy("text")
+                 .applyInPandasWithState(_deliver, _DELIVERED, _REPEAT_STATE, "append", GroupStateTimeout.NoTimeout))
+    run_until_done(delivered.writeStream.outputMode("append").foreachBatch(batch_sink(out_path)), checkpoint)
+    return read_batches(spark, out_path)
+
+
 def _monitor_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return (scratch_path(spark, name, "rows"), scratch_path(spark, name, "log"),
             scratch_path(spark, name, "checkpoint"))

@@ -25,11 +25,10 @@ def read_csv_strings(spark: SparkSession, path: str, sep: str = ",",
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
-                   header: bool = False, sep: str = ",") -> DataFrame:
-    """CSV matched to a declared schema by position; unparsable fields become null."""
-    return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("quote", '"').option("escape", '"')
-            .csv(path))
+                   timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Headerless CSV matched to a declared schema by position; unparsable fields become null."""
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE").option("quote", '"').option("escape", '"')
+            .option("timestampFormat", timestamp_format).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

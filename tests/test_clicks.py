@@ -19,6 +19,7 @@ from quarry.plans import clicks
     ("top_clickers", clicks.TOP_CLICKERS_SQL),
     ("clicks_per_user_day", clicks.CLICKS_PER_USER_DAY_SQL),
     ("click_sessions", clicks.CLICK_SESSIONS_SQL),
+    ("click_weekly_retention", clicks.CLICK_WEEKLY_RETENTION_SQL),
     ("click_distinct_rows", clicks.CLICK_DISTINCT_ROWS_SQL),
     ("click_log_validation", clicks.CLICK_LOG_VALIDATION_SQL),
 ])

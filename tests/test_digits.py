@@ -77,3 +77,17 @@ def test_tuning_repeats_whatever_the_partitions(spark):
     assert runs[0].avgMetrics == pytest.approx(runs[1].avgMetrics)
     assert dict(dg.best_params(runs[0])) == dict(dg.best_params(runs[1]))
     assert dict(dg.best_params(runs[0]))["impurity"] == "gini"
+
+
+def test_every_image_is_scored_by_the_saved_tree(spark, sf001):
+    pixels, labels = digits._tables(spark, sf001)
+    rows = digits.score_digit_images(spark, sf001).collect()
+    assert sorted(r.row_pos for r in rows) == sorted(r.row_pos for r in pixels.select("row_pos").collect())
+    judged = [r for r in rows if r.label is not None and r.prediction is not None]
+    assert sum(r.label == r.prediction for r in judged) > len(judged) / 2
+    # The saved tree gives the same answers without any label, and none where a pixel is missing.
+    model = digits.PipelineModel.load(digits.tree_path(pixels, labels))
+    cut = pixels.withColumn("pixel_9", F.when(F.col("row_pos") != 3, F.col("pixel_9")))
+    again = {r.row_pos: r for r in digits.dg.classify(model, cut, labels.where("false")).collect()}
+    assert again[3].prediction is None and all(r.label is None for r in again.values())
+    assert all(again[r.row_pos].prediction == r.prediction for r in rows if r.row_pos != 3)

@@ -122,3 +122,22 @@ def test_scorers_load_the_model_that_training_saved(spark, sf001):
     assert all(scored[r.line_no, r.token_pos] == r.prediction for r in trained)
     # Another table has another model.
     assert reviews.model_root(lines) != reviews.model_root(lines.where("line_no > 3"))
+
+
+def test_product_trend_from_headerless_csv(spark, sf001, tmp_path):
+    lines = reviews.table(spark, sf001, "review_lines")
+    lines.select("line").write.text(str(tmp_path / "csv"))
+    weeks = {}
+    for r in {tuple(r)[1:] for r in reviews.review_parse_typed(spark, sf001).collect()}:
+        if r[1] is not None and r[2] is not None and r[5] in (0.0, 1.0):
+            monday = r[2].date() - dt.timedelta(days=r[2].weekday())
+            weeks.setdefault(r[1], {}).setdefault(monday, []).append(r[5])
+    want = []
+    for product, by_week in weeks.items():
+        before = None
+        for monday in sorted(by_week):
+            share = sum(by_week[monday]) / len(by_week[monday])
+            want.append((product, monday, len(by_week[monday]), share, before))
+            before = share
+    got = reviews.product_trend_job(spark, str(tmp_path / "csv")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
