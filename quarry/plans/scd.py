@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timefmt import day_first_date
+from quarry.functions.timefmt import day_first_date, format_day_first
 from quarry.operators.relational import latest_per_key, number_rows
 from quarry.session import scratch_path, table
 from quarry.sources.files import read_csv_strings
@@ -211,6 +211,32 @@ def repair_open_versions(dim: DataFrame, run_date: str = RUN_DATE) -> DataFrame:
         lasts, F.lead("start_date").over(following)).otherwise(F.col("end_date")).alias("end_date"))
 
 
+def backdate_updates(dim: DataFrame, updates: DataFrame, open_end: str = OPEN_END) -> DataFrame:
+    """Insert updates (seq, name, dob, effective) at their place in each name's history.
+
+    Per name and effective day the highest ``seq`` counts. An update lasts until the next day on
+    which a version of its name starts or ends or another update takes effect; the version it falls
+    into ends there. Rows without two real dates in order stay as they are.
+    """
+    start, end = day_first_date("start_date"), day_first_date("end_date")
+    dated = dim.withColumn("_start", F.when(start < end, start)).withColumn("_end", end)
+    news = latest_per_key(updates.select("seq", "name", "dob", "effective"), ["name", "effective"], "seq")
+    marks = dated.where(F.col("_start").isNotNull()).select("name", F.explode(F.array("_start", "_end")).alias("day"))
+    days = (marks.unionByName(news.select("name", F.col("effective").alias("day"), F.lit(True).alias("new")),
+                              allowMissingColumns=True).groupBy("name", "day").agg(F.max("new").alias("new")))
+    backwards = Window.partitionBy("name").orderBy(F.desc("day"))
+    days = days.select("name", "day", F.lag("day").over(backwards).alias("next_day"), F.last(
+        F.when(F.col("new"), F.col("day")), ignorenulls=True).over(backwards).alias("next_new"))
+    placed = news.join(days.withColumnRenamed("day", "effective"), ["name", "effective"])
+    added = number_new_versions(placed, next_key(dim)).select(
+        "idx", "name", "dob", format_day_first("effective").alias("start_date"),
+        F.coalesce(format_day_first("next_day"), F.lit(open_end)).alias("end_date"))
+    cut = dated.join(days.select("name", F.col("day").alias("_start"), "next_new"), ["name", "_start"], "left")
+    return cut.select("idx", "name", "dob", "start_date", F.when(
+        F.col("next_new") < F.col("_end"), format_day_first("next_new")).otherwise(F.col("end_date"))
+        .alias("end_date")).unionByName(added)
+
+
 # --- entry points over the tables folder ----------------------------------------------------
 
 def _tables(spark: SparkSession, tables_dir: str):

@@ -336,6 +336,35 @@ def connections(stops: DataFrame) -> DataFrame:
                     F.pmod(F.col("best.dep") - F.col("arr"), F.lit(day)).cast("bigint").alias("wait_seconds")))
 
 
+def direct_routes(stops: DataFrame) -> DataFrame:
+    """For every two stations that a train joins directly: how many trains do, and the fastest.
+
+    All readable times of a train are put on one clock that runs on past midnight, so a ride takes
+    the difference of two readings. Only a train's own stops are paired.
+    """
+    times = stops.dropDuplicates(["train_no", "seq"]).select("train_no", "seq", "station_code", F.explode(F.array(*[
+        F.struct(F.lit(leaves).alias("leaves"), time_of_day_seconds(c).alias("at"))
+        for leaves, c in ((False, "arrival_time"), (True, "departure_time"))])).alias("t")).where("t.at IS NOT NULL")
+    travel = Window.partitionBy("train_no").orderBy("seq", "t.leaves")
+    step = F.coalesce(F.pmod(F.col("t.at") - F.lag("t.at").over(travel), F.lit(86400)), F.lit(0))
+    clock = times.withColumn("step", step).withColumn("clock", F.sum("step").over(travel))
+    leaving, arriving = (clock.where(F.col("t.leaves") == leaves).select(
+        "train_no", F.col("seq").alias(f"{end}_seq"), F.col("station_code").alias(f"{end}_station"),
+        F.col("clock").alias(f"{end}_clock")) for leaves, end in ((True, "from"), (False, "to")))
+    rides = leaving.join(arriving, "train_no").where("to_seq > from_seq AND to_station != from_station")
+    per_train = rides.groupBy("from_station", "to_station", "train_no").agg(
+        F.min(F.col("to_clock") - F.col("from_clock")).alias("seconds"))
+    fastest = F.min(F.struct("seconds", "train_no"))
+    return (per_train.groupBy("from_station", "to_station")
+            .agg(F.count("*").alias("n_trains"), fastest.alias("best"))
+            .select("from_station", "to_station", "n_trains", F.col("best.seconds").alias("fastest_seconds"),
+                    F.col("best.train_no").alias("fastest_train_no")))
+
+
+def direct_train_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return direct_routes(_stops(spark, tables_dir))
+
+
 def next_train_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connections(_stops(spark, tables_dir))
 
@@ -489,3 +518,18 @@ SELECT train_no, seq, station_code, {_CLOCK.format(s='arr')}, next_no, next_seq,
        CASE WHEN dep IS NOT NULL THEN {_CLOCK.format(s='dep')} END, CAST(wait AS BIGINT)
 FROM ranked WHERE place = 1
 """
+
+DIRECT_TRAIN_ROUTES_SQL = f"""
+WITH stops AS (SELECT DISTINCT train_no, seq, station_code, {_SECONDS.format(c='arrival_time')} AS arr,
+                      {_SECONDS.format(c='departure_time')} AS dep FROM train_stops),
+times AS (SELECT train_no, seq, station_code, 0 AS kind, arr AS sec FROM stops WHERE arr IS NOT NULL
+          UNION ALL SELECT train_no, seq, station_code, 1, dep FROM stops WHERE dep IS NOT NULL),
+steps AS (SELECT *, coalesce((sec - lag(sec) OVER w + 86400) % 86400, 0) AS step
+          FROM times WINDOW w AS (PARTITION BY train_no ORDER BY seq, kind)),
+clock AS (SELECT *, sum(step) OVER (PARTITION BY train_no ORDER BY seq, kind) AS t FROM steps)
+SELECT a.station_code, b.station_code, count(DISTINCT a.train_no), CAST(min(b.t - a.t) AS BIGINT),
+       min({{'s': b.t - a.t, 'n': a.train_no}}).n
+FROM clock a JOIN clock b ON a.train_no = b.train_no AND a.kind = 1 AND b.kind = 0 AND b.seq > a.seq
+                          AND a.station_code <> b.station_code
+GROUP BY 1, 2
+"""

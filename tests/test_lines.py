@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import io
+import math
+from collections import Counter
 
 import pytest
+import regex
 from comparing import assert_same_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,3 +106,24 @@ def test_watching_a_folder_over_two_runs(spark, tmp_path, trigger):
         rows = file_jobs.run_arrival_stream(spark, root, out, checkpoint, 1, trigger).collect()
     assert sorted((r.path, r.length, r.segments) for r in rows) == sorted(
         (f"file:{root}/{name}", len(body), body.count("\n") + 1) for name, body in files)
+
+
+def test_keywords_of_stored_lines_and_of_whole_bodies(spark, sf0001, tmp_path):
+    objects = file_jobs.table(spark, sf0001, "text_objects")
+    bodies = {r.path: r.body for r in objects.collect()}
+    counts = {path: Counter(w.lower() for w in regex.findall(r"\p{L}+", body)) for path, body in bodies.items()}
+    spread = Counter(word for words in counts.values() for word in words)
+    want = []
+    for path, words in counts.items():
+        scores = {w: round(n * math.log(len(bodies) / spread[w]), 6) for w, n in words.items()}
+        best = sorted((-score, w) for w, score in scores.items() if score > 0)[:10]
+        want += [(path, i + 1, w, words[w], -score) for i, (score, w) in enumerate(best)]
+    assert sorted(map(tuple, file_jobs.file_keywords(spark, sf0001).collect())) == sorted(want)
+
+    # The same files in storage, read line by line.
+    names = {path: f"{i}.txt" for i, path in enumerate(bodies)}
+    for path, name in names.items():
+        (tmp_path / name).write_bytes(bodies[path].encode())
+    stored = file_jobs.stored_keywords(spark, str(tmp_path)).collect()
+    assert sorted((r.path.rpartition("/")[2], *tuple(r)[1:]) for r in stored) == sorted(
+        (names[path], *rest) for path, *rest in want)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from comparing import assert_same_rows
 from pyspark.sql import functions as F
@@ -130,3 +132,18 @@ def test_repaired_versions_share_no_day(spark):
     assert ends == {1: "01-01-2021", 2: "01-01-2021", 3: "10-12-2077", 4: "31-12-9999", 5: "01-01-2020",
                     6: "31-12-9999"}
     assert scd.repair_open_versions(once).exceptAll(once).count() == 0
+
+
+def test_late_news_takes_its_place_in_the_history(spark):
+    """Made-up persons: news inside, at the start of and after versions, and for an unknown name."""
+    dim = spark.createDataFrame([(1, "a", "x", "01-01-2020", "01-01-2021"), (2, "a", "y", "01-01-2021", "31-12-9999"),
+                                 (3, "a", "z", "??", "01-01-2022")], DIM)
+    updates = spark.createDataFrame(
+        [(seq, name, f"u{seq}", dt.date(year, 6, 1) if month else dt.date(year, 1, 1)) for seq, name, year, month in [
+            (5, "a", 2020, 1), (6, "a", 2020, 1), (7, "a", 2021, 0), (8, "a", 2018, 0), (9, "b", 2019, 0), (9, "b", 2019, 0)]],
+        "seq long, name string, dob string, effective date")
+    got = {r.idx: (r.name, r.dob, r.start_date, r.end_date) for r in scd.backdate_updates(dim, updates).collect()}
+    assert got == {1: ("a", "x", "01-01-2020", "01-06-2020"), 2: ("a", "y", "01-01-2021", "01-01-2021"),
+                   3: ("a", "z", "??", "01-01-2022"), 4: ("a", "u6", "01-06-2020", "01-01-2021"),
+                   5: ("a", "u7", "01-01-2021", "31-12-9999"), 6: ("a", "u8", "01-01-2018", "01-01-2020"),
+                   7: ("b", "u9", "01-01-2019", "31-12-9999")}

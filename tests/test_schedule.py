@@ -16,6 +16,7 @@ from quarry.plans import schedule
     ("hourly_station_arrivals", schedule.HOURLY_STATION_ARRIVALS_SQL),
     ("station_peak_window", schedule.STATION_PEAK_WINDOW_SQL),
     ("station_dwell_profile", schedule.STATION_DWELL_PROFILE_SQL),
+    ("direct_train_routes", schedule.DIRECT_TRAIN_ROUTES_SQL),
     ("next_train_connections", schedule.NEXT_TRAIN_CONNECTIONS_SQL),
     ("train_journeys", schedule.TRAIN_JOURNEYS_SQL),
     ("schedule_null_profile", schedule.SCHEDULE_NULL_PROFILE_SQL),
