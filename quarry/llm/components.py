@@ -21,6 +21,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_repeated_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Leave one of the rows that share id and text; rows without an id all stay.
+
+    The ids that occur more than once are stored first. As they are few or none, Spark sends them to
+    all tasks, and no other row moves.
+    """
+    repeated = stored(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col),
+                      "repeated_ids")
+    return docs.join(repeated, id_col, "left_anti").unionByName(
+        docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+
+
 def _state(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return tuple(row)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import without_repeated_rows
 from quarry.session import table
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -50,10 +51,10 @@ def text_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """The documents that stay, with all their columns; a repeated row stays once."""
     dropped = (text_copies(docs, id_col, text_col, keep).where(~F.col("kept"))
                .select(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    return without_repeated_rows(docs, id_col, text_col).join(dropped, id_col, "left_anti")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_equal_texts_keep_one(spark):
     assert {r.doc_id for r in drop_copies(docs).collect()} == {0, 2, 4, 5}
 
 
+def test_a_repeated_row_stays_once(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "A"), (3, "b"), (None, "c"), (None, "d")],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, drop_copies(docs).collect()), key=str) == [
+        (1, "a"), (3, "b"), (None, "c"), (None, "d")]
+
+
 def test_texts_sharing_a_hash_stay_apart(spark):
     docs = rows(spark, ["aa", "ab", "aa"])
     got = text_copies(docs, content_hash=lambda t: F.substring(t, 1, 1)).collect()
