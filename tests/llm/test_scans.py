@@ -56,6 +56,41 @@ def test_passages_with_changed_rare_words_are_near(spark):
     assert got == {0: (0, 1), 1: (0, 0), 2: (0, 0), 3: (0, 0), 4: (0, 0)}
 
 
+def test_matches_equal_a_comparison_of_all_windows(spark):
+    draw = random.Random(3)
+    texts = [draw.choices("abcde", k=n) for n in (1, 2, 3, 5, 8, 9, 10, 11, 14, 25, 40)]
+    items = spark.createDataFrame([(f"i{i}", " ".join(t)) for i, t in enumerate(texts)], "item_id string, text string")
+    bodies = [draw.choices("abcdef", k=n) for n in (0, 1, 2, 9, 30, 255, 256, 257, 700)]
+    for i, t in enumerate(texts):  # whole passages, some with up to three changed words, across block borders too
+        for changed in range(4):
+            passage = list(t)
+            for place in draw.sample(range(len(t)), min(changed, len(t))):
+                passage[place] = "x"
+            bodies.append(["z"] * (245 + i) + passage + ["z"] * 3)
+    expected = {}
+    for d, body in enumerate(bodies):
+        hit, exact, near = set(), set(), set()
+        for i, t in enumerate(texts):
+            size = min(len(t), 10)
+            for a in range(len(t) - size + 1):
+                for b in range(len(body) - size + 1):
+                    held = sum(x == y for x, y in zip(t[a:a + size], body[b:b + size]))
+                    if held == size:
+                        hit |= set(range(b, b + size))
+                        exact.add(i)
+                    if held >= min(size, 8):
+                        near.add(i)
+        expected[d] = (len(body), len(hit), len(exact), len(near))
+    got = contamination(documents(spark, [" ".join(b) for b in bodies]), items).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.n_near) for r in got} == expected
+
+
+def test_no_items_or_no_documents(spark):
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert [r.n_near for r in contamination(documents(spark, ["a b c"]), none).collect()] == [0]
+    assert contamination(documents(spark, ["a"]).limit(0), none).collect() == []
+
+
 def test_licence_notices(spark):
     docs = documents(spark, ["word " * 40 + "Released under the MIT License." + " more" * 30,
                              "licensed under the apache license version 2.0", None, "", "the MIT License"])
