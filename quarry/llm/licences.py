@@ -3,14 +3,13 @@
 Texts and notices are cut into overlapping windows of four shingles (a shingle is five
 words). A window's bands are the smallest hashes of its shingles in twelve orders. A notice
 of a single shingle lies in two windows of a text that overlap by half, so it is the smallest
-in one of them in a third of the orders and shares a band with a chance of 99 %; longer notices fill whole windows and are all but
-certain to. Retrieved notices are verified by the exact share of their shingles that the
-document contains. All steps are DataFrame functions.
+in one of them in a third of the orders and shares a band with a chance of 99 %; longer
+notices fill whole windows and are all but certain to. Retrieved notices are verified by the
+exact share of their shingles that the document contains. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,24 +95,16 @@ def with_shingles(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         id_col, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS))).alias("shingles"))
 
 
-def _reorder(order: int) -> Callable[[Column], Column]:
-    return lambda shingle: F.xxhash64(shingle, F.lit(order))
-
-
 def with_bands(df: DataFrame, id_col: str, step: int) -> DataFrame:
     """(``id_col``, band): band keys of the windows that begin at every ``step``-th shingle.
 
     The first window begins one step early, so that every shingle lies in two windows.
     """
-    def window(start: Column) -> Column:
-        return F.slice("shingles", F.greatest(start, F.lit(1)), F.least(F.lit(WINDOW), WINDOW + start - 1))
-
-    def bands(held: Column) -> Column:
-        return F.array(*[F.array_min(F.transform(held, _reorder(order))) for order in ORDERS])
-
-    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(1 - STEP), F.size("shingles"), F.lit(step)))
-    keys = F.flatten(F.transform(F.transform(starts, window), bands))
-    return df.select(id_col, F.explode_outer(keys).alias("band"))
+    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(-STEP), F.size("shingles") - 1, F.lit(step)))
+    windows = (df.select(id_col, "shingles", F.explode_outer(starts).alias("start"))
+               .withColumn("order", F.explode(F.array(*map(F.lit, ORDERS)))))
+    held = [F.get("shingles", F.col("start") + i) for i in range(WINDOW)]
+    return windows.select(id_col, F.least(*[F.when(s.isNotNull(), F.xxhash64(s, "order")) for s in held]).alias("band"))
 
 
 def licence_matches(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
