@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components, stored
+from quarry.llm.components import components, stored, without_repeated_rows
 from quarry.llm.textbytes import mix, shingles_of, text_slices, words_of
 from quarry.session import table
 
@@ -318,9 +318,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``class_id`` is the smallest id of all documents connected by similarities of at least
     0.8; that document is the one ``kept``. A text of one to four words is a single shingle.
     Null texts and texts without words are alone in their class. Ids are whole numbers, not
-    null, one row each. Other columns are ignored. No rows give no rows.
+    null, with one text each; a repeated row gets the result of its document again. Other
+    columns are ignored. No rows give no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = without_repeated_rows(every, "id", "text")
     signed = stored(texts.mapInArrow(
         _signature_batches,
         "id long, n_shingles long, bag_a long, bag_b long, bands array<long>, sketch array<long>"), "signatures")
@@ -335,17 +337,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     classed = (signed.select("id", "n_shingles", "bag_a", "bag_b").join(same, ["bag_a", "bag_b"])
                .join(roots, F.col("first") == F.col("node"), "left")
                .select("id", "n_shingles", F.coalesce("root", "first").alias("class_id")))
-    return (texts.select("id").join(classed, "id", "left")
+    return (every.select("id").join(classed, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
                     (F.coalesce("class_id", "id") == F.col("id")).alias("kept"),
                     F.coalesce("n_shingles", F.lit(0)).alias("n_shingles")))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each class, with all its columns."""
+    """One document of each class, with all its columns; a repeated row stays once."""
     dropped = (near_copies(docs, id_col, text_col).where(~F.col("kept"))
                .select(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    return without_repeated_rows(docs, id_col, text_col).join(dropped, id_col, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.llm.components import stored, without_repeated_rows
 from quarry.session import table
 
 # A match can only begin where a run of its first characters begins, or where the last match
@@ -100,9 +100,10 @@ def trusted_values(found: DataFrame) -> DataFrame:
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc, kind, start, end, value) of fixed formats and of values found by context.
 
-    Null texts count as empty. Ids are not null and unique. Other columns are ignored.
+    Null texts count as empty. Ids are not null, with one text each; repeated rows count once.
+    Other columns are ignored.
     """
-    found = stored(mentions(docs, id_col, text_col), "mentions")
+    found = stored(mentions(without_repeated_rows(docs, id_col, text_col), id_col, text_col), "mentions")
     line = Window.partitionBy("doc").orderBy("start", F.col("kind") == "context")
     base = F.col("kind") != "context"
     # Values that lie in or around a known format are that format, not news.

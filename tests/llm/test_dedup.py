@@ -76,6 +76,16 @@ def test_near_copies_match_brute_force(spark):
     assert drop_near_copies(docs).count() == len(set(root)) + 4
 
 
+def test_repeated_rows_are_one_document(spark):
+    words = sentence(7, 60)
+    near = " ".join([*words[:-1], "changed"])
+    docs = rows(spark, [" ".join(words), near, "other words"])
+    docs = docs.unionByName(docs).unionByName(docs.where("doc_id = 1"))
+    got = sorted((r.doc_id, r.class_id, r.n_shingles) for r in near_copies(docs).collect())
+    assert got == [(0, 0, 56)] * 2 + [(1, 0, 56)] * 3 + [(2, 2, 1)] * 2
+    assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [0, 2]
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Pages have a similarity of 0.75 to each other, and every fourth page 0.82 to the next.
     template, pages = sentence(1, 129), []

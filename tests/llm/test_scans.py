@@ -125,6 +125,14 @@ def test_personal_data(spark):
     assert personal_data_report(docs).where("doc_id = 22 AND spans = ''").count() == 1
 
 
+def test_personal_data_of_repeated_rows(spark):
+    # Made-up addresses.
+    docs = documents(spark, ["write to ann@example.com or bob@example.org", "nothing here"])
+    once = personal_data_report(docs).collect()
+    assert [r.n_email for r in sorted(once)] == [2, 0]
+    assert sorted(personal_data_report(docs.unionByName(docs)).collect()) == sorted(once * 2)
+
+
 def test_short_personal_values_in_a_trusted_context(spark):
     # Made-up addresses and staff numbers.
     docs = documents(spark, [*[f"contact person{i}@example.com today" for i in range(20)],
