@@ -6,10 +6,11 @@ import datetime as dt
 import os
 
 import pytest
-from comparing import assert_same_rows
+from comparing import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import click_timestamp, written_hour
+from quarry.operators.windows import sliding_window_counts
 from quarry.plans import clicks
 
 
@@ -96,3 +97,15 @@ def test_row_ids_unique(spark, sf001):
     ids = clicks.click_row_ids(spark, sf001)
     assert ids.count() == ids.select("row_id").distinct().count() == \
         clicks.table(spark, sf001, "click_log").count()
+
+
+def test_sliding_windows_are_written_out_after_the_last_shuffle(spark):
+    """Counts equal those of Spark's own windows, and no shuffle carries a row for each window."""
+    clicks_made_up = spark.range(3000).select(
+        (F.col("id") % 3).cast("string").alias("id"), F.timestamp_seconds(F.col("id") * F.col("id") % 40000 - 9000).alias("ts"))
+    got = sliding_window_counts(clicks_made_up, "ts", ["id"], 1200, 60, "clicks")
+    want = clicks_made_up.groupBy(F.window("ts", "1200 seconds", "60 seconds"), "id").count().select(
+        "window.start", "window.end", "id", "count")
+    assert rows_of_spark(got) == rows_of_spark(want)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode(sequence") < plan.index("Exchange")
