@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 _LOW_BITS = (1 << 33) - 1
 
 
+def partitions_for(df: DataFrame, rows_per_task: int) -> int:
+    """Into how many partitions to deal work on ``df``, so that one task's share stays bounded.
+
+    At least one for each core. Counting the rows of a stored table reads no columns.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+
+
 def bucketize(value: Column, upper_bounds: Sequence, labels: Sequence[str],
               default: str | None) -> Column:
     """Label of the first strict upper bound that holds; null (or beyond all bounds) -> default."""

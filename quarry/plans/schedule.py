@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import (anchor_on_date, format_time_of_day, time_interval_label,
                                       time_of_day_seconds)
-from quarry.operators.relational import null_profile
-from quarry.operators.windows import sliding_window_counts, tumbling_window_counts
+from quarry.operators.relational import null_profile, partitions_for
+from quarry.operators.windows import sliding_window_counts, tumbling_window_counts, window_sums
 from quarry.session import scratch_path, table
 from quarry.sources.files import read_csv_inferred, read_csv_strings
 from quarry.sources.messages import Topic, publish, subscribe
@@ -29,6 +29,10 @@ MIDNIGHT = "00:00:00"
 SERVICE_DATE = "2025-03-10"
 # Rolling counts cover 20 minutes and slide by 10 seconds.
 PANE_SECONDS, PANES_PER_WINDOW = 10, 120
+# Stops whose rides one task lists.
+STOPS_PER_TASK = 20_000
+# A replayed timetable is published in parts of so many stops and taken up in so many micro-batches.
+STOPS_PER_PART, STREAM_STEPS = 100_000, 2
 
 TIMETABLE_COLUMNS = [
     "train_no", "train_name", "seq", "station_code", "station_name", "arrival_time",
@@ -340,9 +344,12 @@ def direct_routes(stops: DataFrame) -> DataFrame:
     """For every two stations that a train joins directly: how many trains do, and the fastest.
 
     All readable times of a train are put on one clock that runs on past midnight, so a ride takes
-    the difference of two readings. Only a train's own stops are paired.
+    the difference of two readings. Only a train's own stops are paired; as that makes many rides of
+    few stops, a task gets only so many stops.
     """
-    times = stops.dropDuplicates(["train_no", "seq"]).select("train_no", "seq", "station_code", F.explode(F.array(*[
+    trains = stops.select("train_no", "seq", "station_code", "arrival_time", "departure_time").repartition(
+        partitions_for(stops, STOPS_PER_TASK), "train_no")
+    times = trains.dropDuplicates(["train_no", "seq"]).select("train_no", "seq", "station_code", F.explode(F.array(*[
         F.struct(F.lit(leaves).alias("leaves"), time_of_day_seconds(c).alias("at"))
         for leaves, c in ((False, "arrival_time"), (True, "departure_time"))])).alias("t")).where("t.at IS NOT NULL")
     travel = Window.partitionBy("train_no").orderBy("seq", "t.leaves")

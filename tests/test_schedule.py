@@ -133,3 +133,11 @@ def test_directory_marks_listed_and_conflicting_pairs(spark):
                                   schedule.TIMETABLE_SCHEMA)
     assert sorted(map(tuple, schedule.directory(listed, stops).collect()), key=str) == [
         ("A", "Alpha ", False, 2), ("A", "Alpha", True, 2), ("B", "Beta", True, 1), ("C", None, False, 0)]
+
+
+def test_rides_are_listed_by_tasks_with_few_stops(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(schedule, "STOPS_PER_TASK", 50)
+    tasks = -(-schedule.table(spark, sf0001, "train_stops").count() // 50)
+    routes = schedule.direct_train_routes(spark, sf0001)
+    assert f", {tasks})" in routes._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(routes, schedule.DIRECT_TRAIN_ROUTES_SQL, sf0001)
