@@ -119,14 +119,11 @@ def _changed_windows(changed: DataFrame, panes: DataFrame) -> DataFrame:
     reach = PANES_PER_WINDOW - 1
     current = current_state(panes, ["pane", "station_code"]).join(near, "station_code").where(
         F.col("pane").between(F.col("low") - reach, F.col("high") + reach))
-    touched = F.max(F.col("batch_id") == F.col("now"))
-    return (current.select("station_code", "count", "batch_id", "now",
-                           F.explode(F.sequence(F.col("pane") - reach, "pane")).alias("start"))
-            .groupBy("start", "station_code").agg(F.sum("count").alias("count"), touched.alias("touched"))
-            .where("touched").select(
-                F.timestamp_seconds(F.col("start") * PANE_SECONDS).alias("window_start"),
-                F.timestamp_seconds((F.col("start") + PANES_PER_WINDOW) * PANE_SECONDS).alias("window_end"),
-                "station_code", "count"))
+    marked = current.withColumn("touched", (F.col("batch_id") == F.col("now")).cast("int"))
+    return window_sums(marked, "pane", ["station_code"], ["touched", "count"], PANES_PER_WINDOW).select(
+        F.timestamp_seconds(F.col("_w") * PANE_SECONDS).alias("window_start"),
+        F.timestamp_seconds((F.col("_w") + PANES_PER_WINDOW) * PANE_SECONDS).alias("window_end"),
+        "station_code", "count")
 
 
 def run_rolling_count_stream(spark: SparkSession, topic: Topic, out_path: str,
@@ -226,9 +223,12 @@ def publish_schedule_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _streamed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic.folder(scratch_path(spark, "timetable_topic"))
-    publish_stops(clean_stops(_stops(spark, tables_dir)), topic)
+    stops = _stops(spark, tables_dir)
+    parts = partitions_for(stops, STOPS_PER_PART)
+    publish_stops(clean_stops(stops.repartition(parts)), topic)
     return run_rolling_count_stream(spark, topic, scratch_path(spark, "rolling_counts"),
-                                    scratch_path(spark, "rolling_counts_checkpoint"))
+                                    scratch_path(spark, "rolling_counts_checkpoint"),
+                                    max_files=-(-parts // STREAM_STEPS))
 
 
 def rolling_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,3 +141,10 @@ def test_rides_are_listed_by_tasks_with_few_stops(spark, sf0001, monkeypatch):
     routes = schedule.direct_train_routes(spark, sf0001)
     assert f", {tasks})" in routes._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(routes, schedule.DIRECT_TRAIN_ROUTES_SQL, sf0001)
+
+
+def test_micro_batches_do_not_grow_in_number_with_the_timetable(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(schedule, "STOPS_PER_PART", 50)
+    batches = schedule.rolling_counts_update_batches(spark, sf0001)
+    assert batches.select("batch_id").distinct().count() == schedule.STREAM_STEPS
+    assert_same_rows(schedule.current_rolling_counts(batches), schedule.ROLLING_ARRIVAL_COUNTS_SQL, sf0001)
