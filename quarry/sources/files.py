@@ -7,6 +7,9 @@ read by :mod:`quarry.sources.objects`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +62,21 @@ def read_text_lines(spark: SparkSession, root: str, line_sep: str | None = None)
                         F.col("value").alias("line"))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """For streams of files started inside: look up a batch's files in one task per core.
+
+    By default Spark starts a task for each file, up to 10,000 in a batch, and every one reports to the driver.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def watch_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Stream of files as they appear under ``root``: path, modificationTime and length.
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from quarry.functions.lines import line_count, strip_whitespace
 from quarry.plans import files as file_jobs
+from quarry.sources.files import few_listing_tasks
 from quarry.sources.objects import count_range, line_counts, list_files, read_object_stats
 
 # (text, universal, segments, unicode)
@@ -127,3 +128,11 @@ def test_keywords_of_stored_lines_and_of_whole_bodies(spark, sf0001, tmp_path):
     stored = file_jobs.stored_keywords(spark, str(tmp_path)).collect()
     assert sorted((r.path.rpartition("/")[2], *tuple(r)[1:]) for r in stored) == sorted(
         (names[path], *rest) for path, *rest in want)
+
+
+def test_looking_up_arrived_files_takes_few_tasks(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) == spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(setting) == before
