@@ -109,3 +109,12 @@ def test_sliding_windows_are_written_out_after_the_last_shuffle(spark):
     assert rows_of_spark(got) == rows_of_spark(want)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("Generate explode(sequence") < plan.index("Exchange")
+
+
+def test_sessions_are_dealt_by_number_of_clicks(spark, sf0001, monkeypatch):
+    want = rows_of_spark(clicks.click_sessions(spark, sf0001))
+    monkeypatch.setattr(clicks, "CLICKS_PER_TASK", 50)
+    tasks = -(-clicks.table(spark, sf0001, "click_log").count() // 50)
+    got = clicks.click_sessions(spark, sf0001)
+    assert "hashpartitioning(id" in (plan := got._jdf.queryExecution().executedPlan().toString()) and f", {tasks})" in plan
+    assert rows_of_spark(got) == want
