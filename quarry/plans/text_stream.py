@@ -9,8 +9,10 @@ member is a JSON string. Records of a message bus carry ``offset``, ``partition`
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,22 +172,34 @@ def run_monitor(spark: SparkSession, topic: Topic, out_path: str, log_path: str,
 
 REPEAT_SECONDS = 3600
 _DELIVERED = "msg_offset BIGINT, published_at TIMESTAMP, text STRING, n_held_back BIGINT"
-_REPEAT_STATE = "last_offset BIGINT, delivered_us BIGINT, held_back BIGINT"
+# What is known of each text of a group, keyed by the text's digest.
+_REPEAT_STATE = "digest ARRAY<BINARY>, last_offset ARRAY<BIGINT>, delivered_us ARRAY<BIGINT>, held_back ARRAY<BIGINT>"
+# Texts are dealt into so many groups. A call for each text would cost far more than the work on it.
+_TEXT_GROUPS = 4096
 
 
 def _deliver(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Records of one text, in offset order: pass on the first one and any an hour after the last passed on."""
-    last_offset, delivered, held = state.get if state.exists else (-1, None, 0)
-    rows = pd.concat([frame[["msg_offset", "us"]] for frame in frames]).drop_duplicates("msg_offset").sort_values("msg_offset")
+    """Records of a group of texts, in offset order: pass on a text's first one and any an hour after the last passed on."""
+    codes: dict[str, int] = {}
+    parts = [np.stack([frame["msg_offset"], frame["us"], [codes.setdefault(text, len(codes)) for text in frame["text"]]])
+             for frame in frames]
+    rows = np.concatenate(parts, axis=1)
+    known = {bytes(digest): seen for digest, *seen in zip(*state.get)} if state.exists else {}
+    texts = list(codes)
+    digests = [hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest() for text in texts]
+    found = [known.setdefault(digest, [-1, None, 0]) for digest in digests]
     passed = []
-    for offset, at in rows[rows["msg_offset"] > last_offset].itertuples(index=False):
-        last_offset = offset
+    for offset, at, code in zip(*map(lambda column: map(int, column), rows[:, np.argsort(rows[0], kind="stable")])):
+        seen = found[code]
+        last_offset, delivered, held = seen
+        if offset <= last_offset:  # redelivered
+            continue
         if delivered is None or at - delivered >= REPEAT_SECONDS * 1_000_000:
-            passed.append((offset, pd.Timestamp(at, unit="us"), key[0], held))
-            delivered, held = at, 0
+            passed.append((offset, pd.Timestamp(at, unit="us"), texts[code], held))
+            seen[:] = offset, at, 0
         else:
-            held += 1
-    state.update((int(last_offset), int(delivered), int(held)))
+            seen[:] = offset, delivered, held + 1
+    state.update((list(known), *map(list, zip(*known.values()))))
     yield pd.DataFrame(passed, columns=["msg_offset", "published_at", "text", "n_held_back"])
 
 
@@ -194,11 +208,12 @@ def run_without_repeats(spark: SparkSession, topic: Topic, out_path: str, checkp
     """Pass on a stream of text messages, each text at most once an hour.
 
     Messages must come in the order of their offsets; one that is redelivered is skipped. The state
-    holds three numbers for each text. A text that fills much of a batch is handled by one
-    task, which holds 16 bytes for each of its messages.
+    holds a digest and three numbers for each text. A text that fills much of a batch is handled by
+    one task, which holds 24 bytes for each of its messages.
     """
     records = decode_records(subscribe(spark, topic, max_files, BUS_RECORD_SCHEMA)).where("text IS NOT NULL")
-    delivered = (records.select("msg_offset", F.unix_micros("published_at").alias("us"), "text").groupBy("text")
+    group = F.pmod(F.xxhash64("text"), F.lit(_TEXT_GROUPS)).alias("text_group")
+    delivered = (records.select("msg_offset", F.unix_micros("published_at").alias("us"), "text", group).groupBy("text_group")
                  .applyInPandasWithState(_deliver, _DELIVERED, _REPEAT_STATE, "append", GroupStateTimeout.NoTimeout))
     run_until_done(delivered.writeStream.outputMode("append").foreachBatch(batch_sink(out_path)), checkpoint)
     return read_batches(spark, out_path)

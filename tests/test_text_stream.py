@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.plans import text_stream as ts
@@ -119,3 +120,21 @@ def test_line_lengths_match_sorted_lines(spark, sf001):
         assert tuple(r)[1:7] == (len(n), n[0], *quartiles, n[-1])
         assert abs(r.mean_length - sum(n) / len(n)) < 1e-9
     assert not lengths
+
+
+def test_one_call_handles_many_texts():
+    """Texts share a call and its state; made-up messages, an hour being 3,600,000,000 microseconds."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def deliver(*rows):
+        frame = pd.DataFrame(rows, columns=["msg_offset", "us", "text"])
+        return [tuple(r) for out in ts._deliver((0,), iter([frame]), state)
+                for r in out[["msg_offset", "text", "n_held_back"]].itertuples(index=False)]
+
+    state, hour = State(), 3_600_000_000
+    assert deliver((2, 5, "a"), (1, 0, "b"), (3, 6, "a"), (3, 6, "a")) == [(1, "b", 0), (2, "a", 0)]
+    assert deliver((3, 6, "a"), (4, 5 + hour, "a"), (5, 9, "b"), (6, 9, "c")) == [(4, "a", 1), (6, "c", 0)]
