@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.lines import utf8_text
 from quarry.ml import reviews as rv
-from quarry.operators.relational import null_profile
+from quarry.operators.relational import null_profile, partitions_for
 from quarry.plans.text_stream import text_member
 from quarry.session import checkpoint_root, scratch_path, table
 from quarry.sources.files import read_csv_typed
@@ -23,6 +23,10 @@ from quarry.streaming.runner import batch_sink, read_batches, read_log, run_unti
 SPLIT_SEED = 1234
 TRAIN_SHARE = 0.8
 VOCABULARY_CAP = 50_000
+# Review lines that one task parses, learns from and scores.
+LINES_PER_TASK = 25_000
+# The published lines are taken up in so many micro-batches.
+STREAM_STEPS = 2
 REVIEW_RECORD_SCHEMA = "key BINARY, value BINARY"
 
 
@@ -84,12 +88,18 @@ def word_features(lines: DataFrame) -> DataFrame:
         F.col("epoch_seconds").cast("bigint").alias("epoch_seconds"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The lines dealt over tasks by number: a large stored file may otherwise be the work of one."""
+    return lines.repartition(partitions_for(lines, LINES_PER_TASK), "line_no")
+
+
 def train(spark: SparkSession, lines: DataFrame, model_path: str, report_path: str) -> DataFrame:
     """Fit on the training reviews, save the model, and store the reports.
 
     Reports (under ``report_path``): null profile before and after filling, and the
     accuracy on each side. Returns the scored test-side word rows.
     """
+    lines = spread_lines(lines)
     parsed = rv.parse_records(lines)
     null_profiles(parsed).write.mode("overwrite").parquet(f"{report_path}/null_profile")
     records = with_sides(rv.cleaned_records(lines))
@@ -126,7 +136,7 @@ def train_on_records(spark: SparkSession, lines: DataFrame, model_path: str, rep
     """
     usable = F.col("label").isin(0.0, 1.0) & (F.size(F.filter(
         F.split(F.lower("reviews"), r"[ \t\n\x0B\f\r]"), lambda word: word != "")) > 0)
-    records = with_sides(rv.cleaned_records(lines).where(usable))
+    records = with_sides(rv.cleaned_records(spread_lines(lines)).where(usable))
     model = rv.fit_record_classifier(records.where(F.col("split") == "train"))
     rv.save_model(model, model_path)
     scored = rv.score_records(model, records)
@@ -140,9 +150,12 @@ def review_messages(lines: DataFrame) -> DataFrame:
                         F.to_json(F.struct(F.col("line").alias("text"))).alias("value"))
 
 
-def publish_reviews(lines: DataFrame, topic: Topic) -> None:
-    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+def publish_reviews(lines: DataFrame, topic: Topic) -> int:
+    """Publish the lines in parts that can be read side by side; returns the number of parts."""
+    parts = partitions_for(lines, LINES_PER_TASK)
+    ordered = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
     publish(review_messages(ordered), topic, "value", key="key")
+    return parts
 
 
 def run_scoring_stream(spark: SparkSession, topic: Topic, model: rv.ReviewModel, out_path: str,
@@ -253,11 +266,11 @@ def text_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scored_stream(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = _lines(spark, tables_dir)
     topic = Topic.folder(scratch_path(spark, "review_topic"))
-    publish_reviews(lines, topic)
+    per_step = -(-publish_reviews(lines, topic) // STREAM_STEPS)
     out = scratch_path(spark, "review_scores", "rows")
     log = scratch_path(spark, "review_scores", "log")
     rows = run_scoring_stream(spark, topic, trained_model(spark, lines), out, log,
-                              scratch_path(spark, "review_scores", "checkpoint"))
+                              scratch_path(spark, "review_scores", "checkpoint"), max_files=per_step)
     return rows, read_log(spark, log)
 
 

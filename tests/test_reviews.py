@@ -141,3 +141,10 @@ def test_product_trend_from_headerless_csv(spark, sf001, tmp_path):
             before = share
     got = reviews.product_trend_job(spark, str(tmp_path / "csv")).collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_stored_lines_are_dealt_over_tasks(spark, sf0001, monkeypatch):
+    """A stored file is often a single partition; learning and scoring must not be one task's work."""
+    monkeypatch.setattr(reviews, "LINES_PER_TASK", 20)
+    lines = reviews.table(spark, sf0001, "review_lines")
+    assert reviews.spread_lines(lines).rdd.getNumPartitions() == -(-lines.count() // 20) > lines.rdd.getNumPartitions()
