@@ -148,3 +148,10 @@ def test_stored_lines_are_dealt_over_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(reviews, "LINES_PER_TASK", 20)
     lines = reviews.table(spark, sf0001, "review_lines")
     assert reviews.spread_lines(lines).rdd.getNumPartitions() == -(-lines.count() // 20) > lines.rdd.getNumPartitions()
+
+
+def test_scoring_batches_do_not_grow_in_number_with_the_reviews(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(reviews, "LINES_PER_TASK", 20)
+    shares = reviews.review_stream_scores_per_batch(spark, sf0001).collect()
+    assert sorted(r.batch_id for r in shares) == list(range(reviews.STREAM_STEPS))
+    assert sum(r.n_words for r in shares) == reviews.review_word_rows(spark, sf0001).count()
