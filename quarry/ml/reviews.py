@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import epoch_seconds
-from quarry.operators.relational import number_rows
-from quarry.session import scratch_path
+from quarry.operators.relational import number_rows, with_computed
+from quarry.session import scratch_path, stored
 
 REVIEW_FIELDS = ["random1", "random2", "timestamp", "random4", "random5", "label", "reviews",
                  "random8", "random9"]
@@ -56,8 +56,8 @@ def review_timestamp(text: Column) -> Column:
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One typed record per non-empty line, keeping every other input column."""
     keep = [c for c in lines.columns if c != line_col]
-    fields = F.from_csv(F.col(line_col), RAW_SCHEMA, CSV_OPTIONS).alias("_r")
-    parsed = lines.where(F.col(line_col) != "").select(*keep, fields)
+    fields = F.from_csv(F.col(line_col), RAW_SCHEMA, CSV_OPTIONS)
+    parsed = with_computed(lines.where(F.col(line_col) != ""), {"_r": fields})
     typed = []
     for name in REVIEW_FIELDS:
         value = F.nullif(F.col(f"_r.{name}"), F.lit(""))
@@ -166,8 +166,8 @@ def _sparse(size: int, indexes: list[int]):
 
 def _record_vectors(records: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
     """Records with a sparse vector of the known words they hold."""
-    held = (words(records.select("line_no", "reviews")).select("line_no", "word").distinct().join(vocab, "word")
-            .groupBy("line_no").agg(F.collect_list("word_index").alias("_words")))
+    held = (words(records.select("line_no", "reviews")).select("line_no", "word").join(vocab, "word")
+            .groupBy("line_no").agg(F.collect_set("word_index").alias("_words")))
     vector = F.udf(_sparse, VectorUDT(), useArrow=False)
     known = F.coalesce("_words", F.array().cast("array<bigint>"))
     return model_input(records).join(held, "line_no", "left").withColumn("word_vector", vector(F.lit(size), known))
@@ -180,7 +180,9 @@ def fit_record_classifier(train_records: DataFrame, max_iter: int = 100, penalty
         VectorAssembler(inputCols=["word_vector", "epoch_seconds"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=penalty),
     ])
-    return ReviewModel(vocab, size, stages.fit(_record_vectors(train_records, vocab, size)))
+    # Fitting reads its input more than once.
+    vectors = _record_vectors(train_records, vocab, size).select("label", "word_vector", "epoch_seconds")
+    return ReviewModel(vocab, size, stages.fit(stored(vectors, "review_vectors")))
 
 
 def score_records(model: ReviewModel, records: DataFrame) -> DataFrame:

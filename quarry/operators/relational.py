@@ -8,7 +8,7 @@ sizes, so the work stays spread over the cluster whatever the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,15 @@ def partitions_for(df: DataFrame, rows_per_task: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
 
 
+def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once a row, and where this step stands.
+
+    Spark copies the expression of an ordinary column into each filter and column that uses it, and
+    moves such filters before a ``repartition``, where few tasks may hold the whole table.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def bucketize(value: Column, upper_bounds: Sequence, labels: Sequence[str],
               default: str | None) -> Column:
     """Label of the first strict upper bound that holds; null (or beyond all bounds) -> default."""

@@ -14,7 +14,7 @@ from quarry.functions.lines import utf8_text
 from quarry.ml import reviews as rv
 from quarry.operators.relational import null_profile, partitions_for
 from quarry.plans.text_stream import text_member
-from quarry.session import checkpoint_root, scratch_path, table
+from quarry.session import checkpoint_root, scratch_path, stored, table
 from quarry.sources.files import read_csv_typed
 from quarry.sources.messages import Topic, publish, subscribe
 from quarry.sources.tables import exists
@@ -93,6 +93,11 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(partitions_for(lines, LINES_PER_TASK), "line_no")
 
 
+def _parsed_once(records: DataFrame) -> DataFrame:
+    """Records with their sides, stored, as training reads them many times."""
+    return spread_lines(stored(with_sides(records), "review_records"))
+
+
 def train(spark: SparkSession, lines: DataFrame, model_path: str, report_path: str) -> DataFrame:
     """Fit on the training reviews, save the model, and store the reports.
 
@@ -136,10 +141,11 @@ def train_on_records(spark: SparkSession, lines: DataFrame, model_path: str, rep
     """
     usable = F.col("label").isin(0.0, 1.0) & (F.size(F.filter(
         F.split(F.lower("reviews"), r"[ \t\n\x0B\f\r]"), lambda word: word != "")) > 0)
-    records = with_sides(rv.cleaned_records(spread_lines(lines)).where(usable))
+    records = _parsed_once(rv.cleaned_records(spread_lines(lines)).where(usable))
     model = rv.fit_record_classifier(records.where(F.col("split") == "train"))
     rv.save_model(model, model_path)
-    scored = rv.score_records(model, records)
+    scored = stored(rv.score_records(model, records).select("line_no", "review_id", "split", "label", "prediction"),
+                    "review_predictions")
     side_accuracy(scored).write.mode("overwrite").parquet(f"{report_path}/record_accuracy")
     return scored.where(F.col("split") == "test")
 

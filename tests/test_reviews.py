@@ -155,3 +155,10 @@ def test_scoring_batches_do_not_grow_in_number_with_the_reviews(spark, sf0001, m
     shares = reviews.review_stream_scores_per_batch(spark, sf0001).collect()
     assert sorted(r.batch_id for r in shares) == list(range(reviews.STREAM_STEPS))
     assert sum(r.n_words for r in shares) == reviews.review_word_rows(spark, sf0001).count()
+
+
+def test_lines_are_parsed_once_and_after_they_are_dealt(spark, sf0001):
+    """Few tasks may hold a stored table, so parsing must not move before its repartition."""
+    lines = reviews.spread_lines(reviews.table(spark, sf0001, "review_lines"))
+    plan = rv.cleaned_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1 and "from_csv" not in plan.partition("Repartition")[2]
