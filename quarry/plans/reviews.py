@@ -107,7 +107,7 @@ def train(spark: SparkSession, lines: DataFrame, model_path: str, report_path: s
     lines = spread_lines(lines)
     parsed = rv.parse_records(lines)
     null_profiles(parsed).write.mode("overwrite").parquet(f"{report_path}/null_profile")
-    records = with_sides(rv.cleaned_records(lines))
+    records = _parsed_once(rv.cleaned_records(lines))
     model = rv.fit_classifier(records.where(F.col("split") == "train"))
     rv.save_model(model, model_path)
     scored = rv.score(model, records)
