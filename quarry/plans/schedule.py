@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timefmt import (anchor_on_date, format_time_of_day, time_interval_label,
                                       time_of_day_seconds)
-from quarry.operators.relational import null_profile, partitions_for
+from quarry.operators.relational import null_profile, partitions_for, with_computed
 from quarry.operators.windows import sliding_window_counts, tumbling_window_counts, window_sums
 from quarry.session import scratch_path, table
 from quarry.sources.files import read_csv_inferred, read_csv_strings
@@ -50,7 +50,7 @@ def check_stops(stops: DataFrame, fill: str = MIDNIGHT) -> DataFrame:
     """Add ``_arr`` and ``_dep`` (seconds since midnight after filling) and ``_reason``."""
     arr = time_of_day_seconds(F.coalesce(F.col("arrival_time"), F.lit(fill)))
     dep = time_of_day_seconds(F.coalesce(F.col("departure_time"), F.lit(fill)))
-    checked = stops.withColumns({"_arr": arr, "_dep": dep})
+    checked = with_computed(stops, {"_arr": arr, "_dep": dep})
     reason = (F.when(F.col("_arr").isNull() | F.col("_dep").isNull(), F.lit("bad time"))
               .when(F.col("_dep") <= F.col("_arr"), F.lit("not after")))
     return checked.withColumn("_reason", reason)
@@ -94,7 +94,7 @@ def publish_stops(cleaned: DataFrame, topic: Topic) -> None:
 def decode_stops(messages: DataFrame) -> DataFrame:
     """Timetable rows from JSON messages, with the declared schema."""
     parsed = F.from_json(F.col("value").cast("string"), TIMETABLE_SCHEMA)
-    return messages.select(parsed.alias("r")).select("r.*")
+    return with_computed(messages, {"r": parsed}).select("r.*")
 
 
 def _arrival_seconds(cleaned: DataFrame):

@@ -148,3 +148,10 @@ def test_micro_batches_do_not_grow_in_number_with_the_timetable(spark, sf0001, m
     batches = schedule.rolling_counts_update_batches(spark, sf0001)
     assert batches.select("batch_id").distinct().count() == schedule.STREAM_STEPS
     assert_same_rows(schedule.current_rolling_counts(batches), schedule.ROLLING_ARRIVAL_COUNTS_SQL, sf0001)
+
+
+def test_times_are_read_after_the_rows_are_dealt(spark, sf0001):
+    """Few tasks may hold a stored table, so costly checks must not move before its repartition."""
+    stops = schedule.table(spark, sf0001, "train_stops").repartition(4)
+    plan = schedule.clean_stops(stops)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan and "Filter" not in plan.partition("Repartition")[2]
