@@ -12,6 +12,7 @@ The others are compared in two steps, so that a long repeat costs few rows:
    distances from the anchor. Equal strings also share the bytes common to their group, its
    core. Of the groups whose core occurs again, all but the earliest of equal strings go.
 
+Most stretches have an anchor of their own. They move once, to be told from the others, and are never stored.
 Stretches and strings are compared by 64-bit hash. The earliest of each comes from a keyed
 minimum, so a passage of any frequency leaves each task once.
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
@@ -72,15 +73,31 @@ def stretches_of(part: TextSlice) -> tuple[np.ndarray, ...]:
             hashes.between(start, start + n - 1 + LENGTH))
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every value, how many equal ones stand before it and how many there are."""
+    order = np.argsort(values, kind="stable")
+    held = values[order]
+    first = np.flatnonzero(np.r_[np.ones(min(len(held), 1), bool), held[1:] != held[:-1]])
+    count = np.diff(np.r_[first, len(held)])
+    nth, uses = np.empty((2, len(held)), np.int64)
+    nth[order], uses[order] = np.arange(len(held)) - np.repeat(first, count), np.repeat(count, count)
+    return nth, uses
+
+
 def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches; ``nth`` and ``uses`` number those of one anchor within a slice of the texts.
+
+    ``span`` holds at, n and ahead in one number, as most of what moves between tasks are stretches.
+    """
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            row, *spans, anchor, content = stretches_of(part)
+            row, at, n, ahead, anchor, content = stretches_of(part)
             yield pa.record_batch([
                 batch.column(0).slice(part.first_row, part.rows).take(pa.array(row)),
-                *[pa.array(x.astype(np.int32)) for x in spans],
+                pa.array((at << 16) + (n << 8) + ahead),
+                *[pa.array(x.astype(np.int32)) for x in _numbered(anchor)],
                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                names=["id", "at", "n", "ahead", "anchor", "content"])
+                names=["id", "span", "nth", "uses", "anchor", "content"])
 
 
 def _covered(size: int, parts: pa.Scalar, length: int) -> np.ndarray:
@@ -96,22 +113,35 @@ def _covered(size: int, parts: pa.Scalar, length: int) -> np.ndarray:
 def _group_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The strings of the listed stretches, in groups with the hash of their core."""
     for batch in batches:
-        for row, part in enumerate(text_slices(batch.column(1), 1)):
-            at, n, ahead = (batch.column(2)[row].values.field(i).to_numpy().astype(np.int64) for i in range(3))
+        for part in text_slices(batch.column(1)):
+            spans = batch.column(2).slice(part.first_row, part.rows)
+            row = np.repeat(np.arange(part.rows), spans.value_lengths().to_numpy())
+            span = spans.flatten().to_numpy()
+            at, n, ahead = (span >> 16) + part.bounds[row], span >> 8 & 255, span & 255
             start = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
             anchor = np.repeat(at + ahead, n)
             # The last place at which a string of the group could begin; its core starts there.
             last = anchor - (anchor - start) // GROUP * GROUP
             first = np.flatnonzero(np.r_[True, (last[1:] != last[:-1]) | (anchor[1:] != anchor[:-1])])
             hashes = RunHashes(part.data, _VALUES)
-            strings, last = hashes.between(start, start + LENGTH), last[first]
+            strings, last, row = hashes.between(start, start + LENGTH), last[first], np.repeat(row, n)[first]
+            core = hashes.between(last, last + LENGTH - GROUP + 1)
             yield pa.record_batch([
-                pa.array(np.full(len(first), batch.column(0)[row].as_py(), np.int64)),
-                pa.array(start[first].astype(np.int32)),
-                pa.array(hashes.between(last, last + LENGTH - GROUP + 1).view(np.int64)),
+                batch.column(0).slice(part.first_row, part.rows).take(pa.array(row)),
+                pa.array((start[first] - part.bounds[row]).astype(np.int32)),
+                *[pa.array(x.astype(np.int32)) for x in _numbered(core)], pa.array(core.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.r_[first, len(start)].astype(np.int32)),
                                          pa.array(strings.view(np.int64)))],
-                names=["id", "at", "core", "strings"])
+                names=["id", "at", "nth", "uses", "core", "strings"])
+
+
+def _met(found: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` occurs more than once.
+
+    Of one key, every slice of the texts sends one row to each group, so a key in all texts makes no large one.
+    """
+    return (found.withColumn("slices", F.count("*").over(Window.partitionBy(key, "nth")))
+            .where("uses > 1 OR slices > 1").drop("nth", "uses", "slices"))
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,26 +172,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = named.groupBy("m", "n").agg(F.min("id").alias("first"))
     copies = stored(named.join(firsts, ["m", "n"]).where("id != first").select("id"), "copies")
     own = long.join(copies, "id", "left_anti")
-    place = F.struct("id", "at")
-
-    stretches = stored(own.mapInArrow(
-        _stretch_batches, "id long, at int, n int, ahead int, anchor long, content long"), "stretches")
-    common = stretches.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
-    stretches = stored(stretches.join(common, "anchor", "left_semi"), "shared")
+    stretches = stored(_met(own.mapInArrow(
+        _stretch_batches, "id long, span long, nth int, uses int, anchor long, content long"), "anchor"), "shared")
     earliest = stored(stretches.groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "at", "n", "ahead")).alias("first"), F.count("*").alias("uses")), "earliest")
+        F.min(F.struct("id", "span")).alias("first"), F.count("*").alias("uses")), "earliest")
     repeated = (stretches.join(earliest.where("uses > 1").select("content", "anchor", "first"), ["anchor", "content"])
-                .where(place > F.struct("first.id", "first.at")).select("id", "at", "n"))
+                .where(F.struct("id", "span") > F.col("first"))
+                .select("id", F.shiftright("span", 16).cast("int").alias("at"),
+                        F.shiftright("span", 8).bitwiseAND(255).cast("int").alias("n")))
 
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("forms")).where("forms > 1").select("anchor")
     parts = (earliest.join(varied, "anchor", "left_semi").select("first.*")
-             .groupBy("id").agg(F.collect_list(F.struct("at", "n", "ahead")).alias("parts")))
-    groups = stored(own.join(parts, "id").select("id", "text", "parts")
-                    .mapInArrow(_group_batches, "id long, at int, core long, strings array<long>"), "groups")
-    cores = groups.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core")
-    strings = stored(groups.join(cores, "core", "left_semi")
-                     .select("id", "at", F.posexplode("strings").alias("nth", "string"))
+             .groupBy("id").agg(F.collect_list("span").alias("parts")))
+    groups = own.join(parts, "id").select("id", "text", "parts").mapInArrow(
+        _group_batches, "id long, at int, nth int, uses int, core long, strings array<long>")
+    strings = stored(_met(groups, "core").select("id", "at", F.posexplode("strings").alias("nth", "string"))
                      .select("id", (F.col("at") + F.col("nth")).alias("at"), "string"), "strings")
+    place = F.struct("id", "at")
     first = (strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
              .where("uses > 1").select("string", "first"))
     later = strings.join(first, "string").where(place > F.col("first")).select("id", "at", F.lit(1).alias("n"))

@@ -8,7 +8,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
+from quarry.llm import repeats
+from quarry.llm.components import components, stored
 from quarry.llm.exact_dedup import drop_copies, text_copies
 from quarry.llm.near_dedup import drop_near_copies, near_copies
 from quarry.llm.repeats import remove_repeats
@@ -123,6 +124,20 @@ def test_repeated_passages_go_to_the_byte(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in got} == expected
 
 
+def test_only_shared_passages_are_stored(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, name):
+        written = stored(df, name)
+        sizes[name] = written.count()
+        return written
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    texts = [" ".join(sentence(seed, 200)) for seed in range(20)]
+    assert all(r.n_removed == 0 for r in remove_repeats(rows(spark, texts)).collect())
+    assert set(sizes.values()) == {0}
+
+
 def test_empty_tables(spark):
     none = rows(spark, [])
     for operator in (text_copies, near_copies, remove_repeats):
