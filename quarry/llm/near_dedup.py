@@ -11,7 +11,7 @@ use are never drawn, so most shingles cost a single draw.
 Signatures are cut into bands; documents that agree in a band meet in a bucket. In each
 bucket all members are compared with one of them, the hub, and linked documents form a
 class. Buckets that still hold several classes go into further rounds, in which members are
-compared with up to eight new hubs of other classes, until a round links nothing more. So a
+compared with up to eight new hubs of other classes, until a round merges few classes. So a
 round costs a bounded number of comparisons per member, however large its bucket.
 
 Documents of buckets that then still hold several classes are joined by their rarest
@@ -44,6 +44,7 @@ BAND_ROWS = 4
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 LATER_HUBS = 8
+FEW_MERGED = 0.05  # of the documents left: a round that merges fewer into other classes is the last
 SKETCH_BITS = 4
 MOST_DIFFERING = 26  # slots of 64; 12 are expected at a similarity of 0.8
 COMMON_MARKS = 500_000  # shingles whose frequency is known when they are ordered
@@ -120,9 +121,9 @@ def _sketches(signature: np.ndarray) -> np.ndarray:
                      for b in range(SKETCH_BITS)], axis=1)
 
 
-def _differing(a: str, b: str) -> Column:
+def _differing(a: Column, b: Column) -> Column:
     """Number of slots in which two sketches differ."""
-    words = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(SKETCH_BITS)]
+    words = [a[i].bitwiseXOR(b[i]) for i in range(SKETCH_BITS)]
     return F.bit_count(reduce(Column.bitwiseOR, words))
 
 
@@ -255,7 +256,7 @@ def _remaining_pairs(mixed: DataFrame, marks: DataFrame) -> DataFrame:
              .select(F.greatest("id", "small_id").alias("id"), F.least("id", "small_id").alias("hub")).distinct())
     return (pairs.join(documents.select("id", "sketch"), "id")
             .join(documents.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-            .where(_differing("sketch", "hub_sketch") <= MOST_DIFFERING).select("id", "hub"))
+            .where(_differing(F.col("sketch"), F.col("hub_sketch")) <= MOST_DIFFERING).select("id", "hub"))
 
 
 def _similarities(pairs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -274,36 +275,42 @@ def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
     part = F.pmod(order, F.lit(LATER_HUBS if turn else 1))
     hubs = mixed.groupBy("key", part.alias("part")).agg(
         F.min(F.struct(order.alias("order"), "id", "class", "sketch")).alias("hub"))
-    hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class"),
-                       F.col("hub.sketch").alias("hub_sketch"))
-    return (mixed.join(hubs, "key")
-            .where((F.col("class") != F.col("hub_class"))
-                   & (_differing("sketch", "hub_sketch") <= MOST_DIFFERING))
+    hubs = hubs.groupBy("key").agg(F.collect_list("hub").alias("hubs"))
+    # Documents share many buckets, and so their hubs: each document gathers its own, at most eight a band, only once.
+    similar = F.filter("hubs", lambda hub: (F.col("class") != hub["class"])
+                       & (_differing(F.col("sketch"), hub["sketch"]) <= MOST_DIFFERING))
+    return (mixed.join(hubs, "key").select("id", F.transform(similar, lambda hub: hub["id"]).alias("hubs"))
+            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+            .select("id", F.explode("hubs").alias("hub"))
             .select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct())
 
 
 def _bucket_classes(members: DataFrame, marks: DataFrame) -> DataFrame:
     """(node, root) of all documents linked by similarities to others of their buckets."""
     compared = members.sparkSession.createDataFrame([], "id long, hub long, similarity double")
-    mixed, turn = members.withColumn("class", F.col("id")), 0
+    mixed, turn, merged = members.withColumn("class", F.col("id")), 0, 0
     while True:
         pairs = _hub_pairs(mixed, turn).join(compared, ["id", "hub"], "left_anti")
         latest = _similarities(pairs, marks)
         compared = compared.unionByName(latest)
         links = compared.where(F.col("similarity") >= SIMILARITY)
-        if latest.where(F.col("similarity") >= SIMILARITY).isEmpty():
+        documents, before = marks.count(), merged
+        if not latest.where(F.col("similarity") >= SIMILARITY).isEmpty():
+            roots = stored(components(links, "id", "hub"), "roots")
+            merged = roots.where("node != root").count()
+            # A bucket of one class stays one, so only the buckets of the last round are looked at again.
+            classed = (mixed.join(roots, F.col("id") == F.col("node"), "left")
+                       .select("key", "id", "sketch", F.coalesce("root", "id").alias("class")))
+            several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+                       .where("a != b").select("key"))
+            mixed, turn = stored(classed.join(several, "key", "left_semi"), "mixed"), turn + 1
+            if turn == 1:  # Most documents are settled, so later rounds move only the shingles of the rest.
+                left = mixed.select("id").distinct()
+                marks = stored(marks.join(left, "id", "left_semi"), "marks")
+        if merged - before <= FEW_MERGED * documents:
             rest = _remaining_pairs(mixed, marks).join(compared, ["id", "hub"], "left_anti")
             return components(links.unionByName(
                 _similarities(rest, marks).where(F.col("similarity") >= SIMILARITY)), "id", "hub")
-        roots = stored(components(links, "id", "hub"), "roots")
-        classed = (members.join(roots, F.col("id") == F.col("node"), "left")
-                   .select("key", "id", "sketch", F.coalesce("root", "id").alias("class")))
-        several = (classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-                   .where("a != b").select("key"))
-        mixed, turn = stored(classed.join(several, "key", "left_semi"), "mixed"), turn + 1
-        if turn == 1:  # Most documents are settled, so later rounds move only the shingles of the rest.
-            left = mixed.select("id").distinct()
-            marks = stored(marks.join(left, "id", "left_semi"), "marks")
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -330,7 +337,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     firsts = signed.select("id", "bands").join(same.select(F.col("first").alias("id")), "id", "left_semi")
     members = stored(_shared(firsts.select(F.explode("bands").alias("key"), "id"))
                      .join(signed.select("id", "sketch"), "id"), "members")
-    met = members.select("id").distinct()
+    # Stored, so that Spark knows its size and leaves the texts where they are if the ids are few.
+    met = stored(members.select("id").distinct(), "met")
     marks = stored(texts.join(met, "id", "left_semi")
                    .mapInArrow(_element_batches, "id long, marks binary"), "marks")
     roots = _bucket_classes(members, marks)

@@ -149,7 +149,7 @@ def shingles_of(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     rolled = np.zeros(n, np.uint64)
     for i in range(size):
         shifted = np.zeros(n, np.uint64)
-        shifted[:n - i] = words.hash[i:]
+        shifted[:max(n - i, 0)] = words.hash[i:]
         rolled = rolled * multiplier + shifted
     last_of_row = np.cumsum(words.per_row)[words.row]
     whole = np.arange(n) + size <= last_of_row

@@ -87,6 +87,10 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [0, 2]
 
 
+def test_a_task_with_two_words_in_all(spark):
+    assert [tuple(r) for r in near_copies(rows(spark, ["two words"])).collect()] == [(0, 0, True, 1)]
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Pages have a similarity of 0.75 to each other, and every fourth page 0.82 to the next.
     template, pages = sentence(1, 129), []
