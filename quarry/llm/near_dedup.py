@@ -353,8 +353,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class, with all its columns; a repeated row stays once."""
-    dropped = (near_copies(docs, id_col, text_col).where(~F.col("kept"))
-               .select(id_col))
+    dropped = stored(near_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col), "dropped")
     return without_repeated_rows(docs, id_col, text_col).join(dropped, id_col, "left_anti")
 
 

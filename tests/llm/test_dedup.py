@@ -91,6 +91,14 @@ def test_a_task_with_two_words_in_all(spark):
     assert [tuple(r) for r in near_copies(rows(spark, ["two words"])).collect()] == [(0, 0, True, 1)]
 
 
+def test_texts_stay_in_place_if_few_are_dropped(spark):
+    words = sentence(3, 60)
+    docs = rows(spark, [" ".join(words), " ".join([*words[:-1], "changed"]), "other words"])
+    kept = drop_near_copies(docs)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Pages have a similarity of 0.75 to each other, and every fourth page 0.82 to the next.
     template, pages = sentence(1, 129), []
