@@ -2,8 +2,9 @@
 
 Each step links every node to the smallest id next to it, first among its larger
 neighbours, then among its smaller ones, until all links point straight at the smallest
-id of their component. A step is two keyed minimums and joins over the links: no node's
-neighbours are gathered in one place, so a component may hold a third of all rows.
+id of their component. A step is two keyed minimums, each joined to the links. It turns
+every link into one other, so their number never grows and repeats need no removal on the
+way. No node's neighbours are collected, so a component may hold a third of all rows.
 """
 
 from __future__ import annotations
@@ -33,33 +34,25 @@ def without_repeated_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFr
         docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
 
 
-def _state(links: DataFrame) -> tuple:
-    row = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
-
-
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node of the links; ``root`` is the smallest id it is linked to.
 
     Nodes without a link do not appear. Null ends, self links and repeated links are ignored.
     """
-    pairs = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-    pairs = stored(pairs.where(F.col(left).isNotNull() & F.col(right).isNotNull()
-                               & (F.col("u") != F.col("v"))).distinct(), "links")
-    before = _state(pairs)
-    while before[0]:
-        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        wide = (both.join(least, "u").where(F.col("v") > F.col("u"))
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        least = wide.groupBy("u").agg(F.min("v").alias("m"))
-        near = wide.join(least, "u").where(F.col("v") != F.col("m")).select(
-            F.col("v").alias("u"), F.col("m").alias("v"))
-        near = near.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
-        pairs = stored(near, "links")
-        after = _state(pairs)
-        if after == before:
+    pairs = stored(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+                   .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") != F.col("v"))), "links")
+    one_link_each = False
+    while True:
+        # The smaller end of each link gives way to the smallest node that it is linked to itself.
+        least = pairs.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+        pairs = stored(pairs.join(least, "v", "left").select(
+            "u", F.coalesce("m", "v").alias("v"), F.col("m").isNotNull().alias("moved")), "links")
+        if one_link_each and pairs.where("moved").isEmpty():
             break
-        before = after
-    roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    return pairs.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
+        # Of the smaller nodes next to a node, the smallest one gets the links to all others.
+        least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+        pairs = stored(pairs.join(least, "u").select(
+            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"),
+            (F.col("v") != F.col("m")).alias("moved")), "links")
+        one_link_each = pairs.where("moved").isEmpty()
+    return pairs.select(F.explode(F.array("u", "v")).alias("node"), F.col("v").alias("root")).distinct()

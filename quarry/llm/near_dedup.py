@@ -272,10 +272,10 @@ def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
     """(id, hub) of members and hubs of their buckets that may be similar and are of two classes."""
     # All buckets rank documents alike, so buckets of the same members choose the same hubs.
     order = F.xxhash64("id", F.lit(turn))
-    part = F.pmod(order, F.lit(LATER_HUBS if turn else 1))
-    hubs = mixed.groupBy("key", part.alias("part")).agg(
-        F.min(F.struct(order.alias("order"), "id", "class", "sketch")).alias("hub"))
-    hubs = hubs.groupBy("key").agg(F.collect_list("hub").alias("hubs"))
+    parts = LATER_HUBS if turn else 1
+    member = F.struct(order.alias("order"), "id", "class", "sketch")
+    hubs = mixed.groupBy("key").agg(F.array_compact(F.array(*[
+        F.min(F.when(F.pmod(order, F.lit(parts)) == part, member)) for part in range(parts)])).alias("hubs"))
     # Documents share many buckets, and so their hubs: each document gathers its own, at most eight a band, only once.
     similar = F.filter("hubs", lambda hub: (F.col("class") != hub["class"])
                        & (_differing(F.col("sketch"), hub["sketch"]) <= MOST_DIFFERING))

@@ -119,6 +119,19 @@ def test_components_of_a_long_chain(spark):
     assert len(got) == 43
 
 
+def test_a_step_over_links_shuffles_them_twice_at_most(spark, monkeypatch):
+    shuffles = []
+
+    def counted(df, name):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return stored(df, name)
+
+    monkeypatch.setattr("quarry.llm.components.stored", counted)
+    links = spark.createDataFrame([(0, i) for i in range(1, 9)] * 2, "a long, b long")
+    assert sorted(map(tuple, components(links, "a", "b").collect())) == [(i, 0) for i in range(9)]
+    assert len(shuffles) == 4 and max(shuffles) <= 2
+
+
 def test_repeated_passages_go_to_the_byte(spark):
     passage = " ".join(sentence(1, 60))
     texts = [passage, "é" + passage + "ü", None, "", "z" * 250, passage, passage[:99], "q" + passage[:100]]
