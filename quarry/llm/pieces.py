@@ -177,19 +177,36 @@ def decode_slice(ids: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> tuple[n
     return data[kept], begins - np.searchsorted(leading, begins)
 
 
+def _encoded(rows: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """(id, text, ids) of batches of (id, text)."""
+    for batch in rows:
+        for part in text_slices(batch.column(1), SLICE_BYTES):
+            own = batch.slice(part.first_row, part.rows)
+            ids, bounds = encode_slice(part.data, part.bounds, pieces)
+            coded = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids),
+                                             mask=own.column(1).is_null())
+            yield pa.record_batch([own.column(0), own.column(1), coded], names=["id", "text", "ids"])
+
+
+def _decoded(rows: Iterator[pa.RecordBatch], pieces: Pieces, place: int, out_col: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the texts behind the ids in column ``place``."""
+    for batch in rows:
+        step = 1024
+        for at in range(0, batch.num_rows, step):
+            own = batch.slice(at, step)
+            ids = own.column(place)
+            counts = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]
+            data, bounds = decode_slice(ids.flatten().to_numpy(zero_copy_only=False), counts, pieces)
+            texts = strings_of(data, bounds)
+            if ids.null_count:
+                texts = pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
+            yield pa.record_batch([*own.columns, texts], names=[*own.schema.names, out_col])
+
+
 def encode(df: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: ``id_col``, ``text_col``, ids. Null gives null, an empty text no ids."""
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for part in text_slices(batch.column(1), SLICE_BYTES):
-                own = batch.slice(part.first_row, part.rows)
-                ids, bounds = encode_slice(part.data, part.bounds, pieces)
-                coded = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids),
-                                                 mask=own.column(1).is_null())
-                yield pa.record_batch([own.column(0), own.column(1), coded], names=["id", "text", "ids"])
-
     coded = (df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-             .mapInArrow(batches, "id long, text string, ids array<int>"))
+             .mapInArrow(lambda rows: _encoded(rows, pieces), "id long, text string, ids array<int>"))
     return coded.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "ids")
 
 
@@ -197,21 +214,7 @@ def decode(df: DataFrame, pieces: Pieces, ids_col: str = "ids", out_col: str = "
     """Add the text behind an array of ids; null gives null. Other columns stay as they are."""
     schema = StructType([*df.schema.fields, StructField(out_col, StringType())])
     place = df.columns.index(ids_col)
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            step = 1024
-            for at in range(0, batch.num_rows, step):
-                own = batch.slice(at, step)
-                ids = own.column(place)
-                counts = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]
-                data, bounds = decode_slice(ids.flatten().to_numpy(zero_copy_only=False), counts, pieces)
-                texts = strings_of(data, bounds)
-                if ids.null_count:
-                    texts = pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
-                yield pa.record_batch([*own.columns, texts], names=[*own.schema.names, out_col])
-
-    return df.mapInArrow(batches, schema)
+    return df.mapInArrow(lambda rows: _decoded(rows, pieces, place, out_col), schema)
 
 
 def model_path(folder: str | None = None) -> str:
@@ -222,9 +225,17 @@ def model_path(folder: str | None = None) -> str:
 def encoded_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id, ids, n_tokens of every document and whether decoding gives its text back."""
     pieces = load_pieces(model_file or model_path())
-    coded = decode(encode(docs, pieces), pieces)
-    return coded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
-                        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+
+    # Both ways in one pass: two would keep twice as many Python workers, and send every text to them twice.
+    def there_and_back(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(rows, pieces), pieces, 2, "decoded"):
+            text, decoded = batch.column("text"), batch.column("decoded")
+            same = pc.if_else(text.is_null(), decoded.is_null(), pc.fill_null(pc.equal(text, decoded), False))
+            yield pa.record_batch([batch.column("id"), batch.column("ids"), same], names=["doc_id", "ids", "restored"])
+
+    coded = (docs.select(F.col("doc_id").cast("long"), "text")
+             .mapInArrow(there_and_back, "doc_id long, ids array<int>, restored boolean"))
+    return coded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "restored")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.llm.decontaminate import contamination
 from quarry.llm.language import fit_languages, predict_languages
 from quarry.llm.licences import licence_matches, notices
-from quarry.llm.pieces import decode, encode, load_pieces, model_path
+from quarry.llm.pieces import decode, encode, encoded_documents, load_pieces, model_path
 from quarry.llm.private_data import personal_data, personal_data_report
 from quarry.llm.quality import _split_words, fit_quality, score_quality, votes
 from quarry.llm.revisits import canonical_url, resolve_revisits
@@ -160,6 +160,14 @@ def test_pieces_round_trip(spark):
     assert coded[0].ids is None and coded[1].ids == []
 
 
+def test_documents_are_encoded_and_decoded_in_one_pass(spark):
+    coded = encoded_documents(documents(spark, ["Two words", None, "", "é\n\U0001f600"]))
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    got = {r.doc_id: (r.ids, r.n_tokens, r.restored) for r in coded.collect()}
+    assert got[1] == (None, 0, True) and got[2] == ([], 0, True)
+    assert all(got[i][1] == len(got[i][0]) > 0 and got[i][2] for i in (0, 3))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2025, 3, 3, 12)
     hour = dt.timedelta(hours=1)
